@@ -1,0 +1,20 @@
+"""Broadcast only what has a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A dimension is broadcast to every task only below this many rows.
+MAX_BROADCAST_ROWS = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Hint a broadcast when ``df`` has at most ``max_rows`` rows, else leave the join to the planner.
+
+    The count is a cheap job over a small table; above the bound the planner's
+    shuffle joins (or adaptive execution) take over, so a dimension that grows
+    can never blow up executor memory.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
