@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fareway.operators import approx, dimensions, star, trends, windows
-from fareway.plans.silver import silver
+from fareway.plans.silver import SILVER_SELECT_SQL, exact_mean6, silver
 from fareway.sources.tables import read_table
 
 
@@ -61,3 +61,107 @@ def unmatched_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def approx_fare_quantiles_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
     return approx.approx_fare_quantiles_by_borough(gold_trips(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the gold queries.
+# ---------------------------------------------------------------------------
+
+# The three code dimensions as literal tables, and the location dimension.
+DIMENSIONS_SQL = """
+  dim_vendor(vendor_id, vendor_name, vendor_code) AS (VALUES
+    (1, 'Creative Mobile Technologies', 'CMT'), (2, 'VeriFone Inc', 'VTS'), (3, 'Unknown', 'UNK')),
+  dim_payment_type(payment_type_id, payment_description, payment_code) AS (VALUES
+    (1, 'Credit Card', 'CC'), (2, 'Cash', 'CASH'), (3, 'No Charge', 'NC'), (4, 'Dispute', 'DISP'),
+    (5, 'Unknown', 'UNK'), (6, 'Voided Trip', 'VOID')),
+  dim_rate_code(rate_code_id, rate_description, rate_code) AS (VALUES
+    (1, 'Standard Rate', 'STD'), (2, 'JFK', 'JFK'), (3, 'Newark', 'EWR'), (4, 'Nassau/Westchester', 'NAS'),
+    (5, 'Negotiated Fare', 'NEG'), (6, 'Group Ride', 'GRP'), (99, 'Unknown', 'UNK')),
+  dim_location AS (SELECT CAST(LocationID AS SMALLINT) AS location_id, Borough AS borough,
+    Zone AS zone_name, service_zone FROM zone_lookup)"""
+
+_STAR = f"""WITH silver AS (SELECT file_year, file_month, {SILVER_SELECT_SQL} FROM trip_records), {DIMENSIONS_SQL},
+labelled AS (
+  SELECT t.*, v.vendor_name, p.payment_description, r.rate_description,
+    pu.zone_name AS pickup_zone, pu.borough AS pickup_borough,
+    dz.zone_name AS dropoff_zone, dz.borough AS dropoff_borough
+  FROM silver t
+  LEFT JOIN dim_vendor v ON t.vendor_id = v.vendor_id
+  LEFT JOIN dim_payment_type p ON t.payment_type_id = p.payment_type_id
+  LEFT JOIN dim_rate_code r ON t.rate_code_id = r.rate_code_id
+  LEFT JOIN dim_location pu ON t.pickup_location_id = pu.location_id
+  LEFT JOIN dim_location dz ON t.dropoff_location_id = dz.location_id),
+gold AS (SELECT * FROM labelled WHERE is_valid_trip = 1 AND is_outlier = 0)"""
+
+_SILVER_COLS = """vendor_id, rate_code_id, payment_type_id, pickup_location_id, dropoff_location_id,
+  pickup_datetime, dropoff_datetime, trip_duration_mins, trip_distance_miles, passenger_count,
+  store_and_fwd_flag, fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge,
+  congestion_surcharge, airport_fee, total_amount, is_passenger_known, is_valid_trip, is_outlier"""
+
+_GOLD_COLS = """pickup_datetime, dropoff_datetime, trip_duration_mins, trip_distance_miles, fare_amount,
+  tip_amount, total_amount, vendor_name, payment_description, rate_description, pickup_zone,
+  pickup_borough, dropoff_zone, dropoff_borough"""
+
+DIM_LOCATION_SQL = f"WITH {DIMENSIONS_SQL.strip()} SELECT * FROM dim_location"
+FIRST_LOCATIONS_SQL = f"WITH {DIMENSIONS_SQL.strip()} SELECT * FROM dim_location ORDER BY location_id LIMIT 10"
+DIMENSION_COUNTS_SQL = f"""WITH {DIMENSIONS_SQL.strip()}
+SELECT 'vendor' AS dimension, count(*) AS row_count, CAST(3 AS BIGINT) AS expected FROM dim_vendor
+UNION ALL SELECT 'payment_type', count(*), 6 FROM dim_payment_type
+UNION ALL SELECT 'rate_code', count(*), 7 FROM dim_rate_code
+UNION ALL SELECT 'location', count(*), 265 FROM dim_location"""
+
+JOIN_CODE_LABELS_SQL = f"{_STAR} SELECT {_SILVER_COLS}, vendor_name, payment_description, rate_description FROM labelled"
+JOIN_ZONE_ROLES_SQL = f"""{_STAR}
+SELECT {_SILVER_COLS}, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough FROM labelled"""
+GOLD_TRIPS_SQL = f"{_STAR} SELECT {_GOLD_COLS} FROM gold"
+GOLD_TRIPS_WITH_FILE_KEYS_SQL = f"{_STAR} SELECT file_year, file_month, {_GOLD_COLS} FROM gold"
+
+GOLD_LABEL_MIX_SQL = f"""{_STAR},
+rows AS (
+  SELECT 'pickup_borough' AS dimension, pickup_borough AS label, fare_amount, trip_duration_mins FROM gold
+  UNION ALL SELECT 'payment_description', payment_description, fare_amount, trip_duration_mins FROM gold
+  UNION ALL SELECT 'vendor_name', vendor_name, fare_amount, trip_duration_mins FROM gold
+  UNION ALL SELECT 'rate_description', rate_description, fare_amount, trip_duration_mins FROM gold)
+SELECT dimension, label, count(*) AS trips, count(*) / (SELECT count(*) FROM gold) AS share,
+  {exact_mean6('fare_amount')} AS avg_fare, avg(trip_duration_mins) AS avg_duration
+FROM rows GROUP BY dimension, label"""
+
+TOP_PICKUP_ZONES_SQL = f"""{_STAR},
+c AS (SELECT pickup_location_id, count(*) AS trips FROM silver
+      WHERE is_valid_trip = 1 AND is_outlier = 0 AND pickup_location_id IS NOT NULL
+      GROUP BY pickup_location_id),
+r AS (SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_location_id) AS INTEGER) AS rank,
+        pickup_location_id AS location_id, trips FROM c)
+SELECT r.rank, r.location_id, l.zone_name, l.borough, r.trips
+FROM r LEFT JOIN dim_location l ON r.location_id = l.location_id WHERE r.rank <= 10"""
+
+MONTHLY_GOLD_TREND_SQL = f"""{_STAR}
+SELECT CAST(year(pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month,
+  count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+  {exact_mean6('fare_amount')} AS avg_fare, {exact_mean6('tip_amount')} AS avg_tip,
+  avg(trip_duration_mins) AS avg_duration
+FROM gold GROUP BY 1, 2"""
+
+DAILY_WINDOW_TRIP_COUNTS_SQL = f"""{_STAR},
+w AS (SELECT CAST(CAST(pickup_datetime - INTERVAL 6 HOUR AS DATE) AS TIMESTAMP) + INTERVAL 6 HOUR AS window_start,
+        total_amount FROM gold WHERE pickup_datetime IS NOT NULL)
+SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS trips,
+  CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
+FROM w GROUP BY window_start"""
+
+UNMATCHED_CODES_REPORT_SQL = f"""{_STAR},
+codes AS (
+  SELECT 'vendor_id' AS code_column, CAST(vendor_id AS INTEGER) AS code_value FROM silver
+  UNION ALL SELECT 'payment_type_id', payment_type_id FROM silver
+  UNION ALL SELECT 'rate_code_id', rate_code_id FROM silver
+  UNION ALL SELECT 'pickup_location_id', pickup_location_id FROM silver
+  UNION ALL SELECT 'dropoff_location_id', dropoff_location_id FROM silver),
+known AS (
+  SELECT 'vendor_id' AS code_column, vendor_id AS code_value FROM dim_vendor
+  UNION ALL SELECT 'payment_type_id', payment_type_id FROM dim_payment_type
+  UNION ALL SELECT 'rate_code_id', rate_code_id FROM dim_rate_code
+  UNION ALL SELECT 'pickup_location_id', location_id FROM dim_location
+  UNION ALL SELECT 'dropoff_location_id', location_id FROM dim_location)
+SELECT code_column, code_value, count(*) AS trips FROM codes c
+WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.code_column = c.code_column AND k.code_value = c.code_value)
+GROUP BY code_column, code_value"""

@@ -62,3 +62,117 @@ def tumbling_load_windows(spark: SparkSession, source_dir: str) -> DataFrame:
 def catchup_windows(spark: SparkSession, source_dir: str,
                     start: dt.datetime = CATCHUP_START, end: dt.datetime = CATCHUP_END) -> DataFrame:
     return windows.catchup_windows(spark, start, end, current_log(spark, source_dir))
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the run-log queries.
+# ---------------------------------------------------------------------------
+
+
+def _pad(c: str) -> str:
+    return f"CASE WHEN length({c}) = 1 THEN '0' || {c} ELSE {c} END"
+
+
+RUN_LOG_SQL = f"""
+  ev AS (SELECT DISTINCT * FROM run_events),
+  st AS (SELECT DISTINCT run_id, event_time, pipeline_name, p_year, p_month, p_day FROM ev WHERE seq = 0),
+  en AS (SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY seq DESC) AS rn FROM ev WHERE seq >= 1),
+  run_log AS (
+    SELECT CAST(row_number() OVER (ORDER BY st.event_time, st.run_id) AS INTEGER) AS log_id,
+      st.pipeline_name, st.run_id, {_pad('st.p_year')} AS p_year, {_pad('st.p_month')} AS p_month,
+      {_pad('st.p_day')} AS p_day,
+      CASE WHEN en.run_id IS NULL THEN 'RUNNING' ELSE en.status END AS status,
+      en.files_written, en.bytes_written, st.event_time AS start_time, en.event_time AS end_time,
+      en.error_message
+    FROM st LEFT JOIN en ON st.run_id = en.run_id AND en.rn = 1)"""
+
+_VALID_YEAR = "CASE WHEN regexp_full_match(trim({y}), '[0-9]{{4}}') THEN trim({y}) END"
+_VALID_MONTH = ("CASE WHEN regexp_full_match(trim({m}), '[0-9]{{1,2}}') "
+                "AND TRY_CAST(trim({m}) AS INTEGER) BETWEEN 1 AND 12 THEN lpad(trim({m}), 2, '0') END")
+
+
+def _year(c: str) -> str:
+    return _VALID_YEAR.format(y=c)
+
+
+def _month(c: str) -> str:
+    return _VALID_MONTH.format(m=c)
+
+
+REQUESTED_SQL = f"""
+  elements AS (
+    SELECT request_id, CAST(i - 1 AS INTEGER) AS position, months[i].year AS raw_year, months[i].month AS raw_month
+    FROM load_requests, LATERAL (SELECT unnest(generate_series(1, len(months))) AS i)
+    WHERE kind IN ('manual', 'backfill') AND months IS NOT NULL AND len(months) > 0),
+  parsed AS (
+    SELECT request_id, position, raw_year, raw_month, {_year('raw_year')} AS y, {_month('raw_month')} AS m
+    FROM elements),
+  requested AS (SELECT request_id, y AS year, m AS month FROM parsed WHERE y IS NOT NULL AND m IS NOT NULL),
+  loaded AS (SELECT DISTINCT p_year AS year, p_month AS month FROM run_log WHERE status = 'SUCCESS')"""
+
+RUN_LOG_STATE_SQL = f"WITH {RUN_LOG_SQL.strip()} SELECT * FROM run_log"
+
+PARSE_LOAD_REQUESTS_SQL = f"""WITH {RUN_LOG_SQL.strip()}, {REQUESTED_SQL.strip()}
+SELECT request_id, position, raw_year, raw_month,
+  CASE WHEN y IS NOT NULL AND m IS NOT NULL THEN y END AS year,
+  CASE WHEN y IS NOT NULL AND m IS NOT NULL THEN m END AS month,
+  (y IS NOT NULL AND m IS NOT NULL) AS is_valid
+FROM parsed"""
+
+MONTHS_LOADED_SQL = f"""WITH {RUN_LOG_SQL.strip()}, {REQUESTED_SQL.strip()}
+SELECT DISTINCT r.request_id, r.year, r.month,
+  EXISTS (SELECT 1 FROM loaded l WHERE l.year = r.year AND l.month = r.month) AS is_loaded
+FROM requested r"""
+
+MONTHS_PENDING_SQL = f"""WITH {RUN_LOG_SQL.strip()}, {REQUESTED_SQL.strip()}
+SELECT DISTINCT year, month FROM requested r
+WHERE NOT EXISTS (SELECT 1 FROM loaded l WHERE l.year = r.year AND l.month = r.month)"""
+
+MONTH_LOAD_STATUS_SQL = f"""WITH {RUN_LOG_SQL.strip()},
+  k AS (SELECT {_year('p_year')} AS y, {_month('p_month')} AS m, status, bytes_written, end_time FROM run_log)
+SELECT y AS p_year, m AS p_month, count(*) AS runs,
+  count(CASE WHEN status = 'SUCCESS' THEN 1 END) AS succeeded,
+  count(CASE WHEN status = 'FAILED' THEN 1 END) AS failed,
+  count(CASE WHEN status = 'RUNNING' THEN 1 END) AS running,
+  count(CASE WHEN status = 'SUCCESS' THEN 1 END) > 0 AS is_loaded,
+  CAST(COALESCE(sum(CASE WHEN status = 'SUCCESS' THEN bytes_written END), 0) AS BIGINT) AS bytes_loaded,
+  max(CASE WHEN status = 'SUCCESS' THEN end_time END) AS last_success_time
+FROM k WHERE y IS NOT NULL AND m IS NOT NULL GROUP BY y, m"""
+
+RUN_DURATION_STATS_SQL = f"""WITH {RUN_LOG_SQL.strip()},
+  d AS (SELECT pipeline_name, status, CAST(epoch(end_time) - epoch(start_time) AS BIGINT) AS secs
+        FROM run_log WHERE end_time IS NOT NULL)
+SELECT pipeline_name, status, count(*) AS runs, min(secs) AS min_seconds, max(secs) AS max_seconds,
+  avg(secs) AS avg_seconds
+FROM d GROUP BY pipeline_name, status"""
+
+BRONZE_LOG_RECONCILIATION_SQL = f"""WITH {RUN_LOG_SQL.strip()},
+  present AS (SELECT file_year AS year, file_month AS month, count(*) AS trip_rows
+              FROM trip_records GROUP BY 1, 2),
+  ok AS (SELECT DISTINCT {_year('p_year')} AS year, {_month('p_month')} AS month FROM run_log
+         WHERE status = 'SUCCESS'),
+  okv AS (SELECT * FROM ok WHERE year IS NOT NULL AND month IS NOT NULL),
+  keys AS (SELECT year, month FROM present UNION SELECT year, month FROM okv)
+SELECT k.year, k.month, CAST(COALESCE(p.trip_rows, 0) AS BIGINT) AS trip_rows,
+  (o.year IS NOT NULL) AS is_loaded,
+  CASE WHEN COALESCE(p.trip_rows, 0) > 0 AND o.year IS NOT NULL THEN 'ok'
+       WHEN COALESCE(p.trip_rows, 0) > 0 THEN 'unlogged' ELSE 'missing' END AS state
+FROM keys k LEFT JOIN present p USING (year, month) LEFT JOIN okv o USING (year, month)"""
+
+_WINDOW_KEYS = """strftime(window_start, '%Y') AS p_year, strftime(window_start, '%m') AS p_month,
+  strftime(window_start, '%d') AS p_day"""
+
+TUMBLING_LOAD_WINDOWS_SQL = f"""WITH w AS (
+  SELECT request_id, requested_at,
+    CAST(CAST(requested_at - INTERVAL 6 HOUR AS DATE) AS TIMESTAMP) + INTERVAL 6 HOUR AS window_start
+  FROM load_requests WHERE requested_at IS NOT NULL)
+SELECT request_id, requested_at, window_start, window_start + INTERVAL 1 DAY AS window_end, {_WINDOW_KEYS}
+FROM w"""
+
+CATCHUP_WINDOWS_SQL = f"""WITH {RUN_LOG_SQL.strip()},
+  w AS (SELECT unnest(generate_series(TIMESTAMP '2024-01-01 06:00:00', TIMESTAMP '2025-12-30 06:00:00',
+                                     INTERVAL 1 DAY)) AS window_start),
+  k AS (SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, {_WINDOW_KEYS} FROM w)
+SELECT k.*, EXISTS (SELECT 1 FROM run_log l WHERE l.status = 'SUCCESS' AND l.p_year = k.p_year
+                    AND l.p_month = k.p_month) AS is_loaded
+FROM k"""
