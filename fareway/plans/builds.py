@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators import clean, dimensions, star
+from fareway.plans.gold import DIMENSION_COUNTS_SQL, GOLD_TRIPS_WITH_FILE_KEYS_SQL
+from fareway.plans.silver import SILVER_WITH_FILE_KEYS_SQL
 from fareway.schemas import ZONE_CSV_SCHEMA
 from fareway.session import new_work_dir
 from fareway.sources.tables import read_table, table_path
@@ -109,3 +111,12 @@ def dimension_tables_build(spark: SparkSession, source_dir: str, target: str | N
     for row in counts.where(F.col("row_count") != F.col("expected")).collect():
         log.warning("dimension %s has %s rows, expected %s", row.dimension, row.row_count, row.expected)
     return counts
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB dialect) for the build jobs' returned rows.
+# ---------------------------------------------------------------------------
+
+SILVER_TRIPS_BUILD_SQL = SILVER_WITH_FILE_KEYS_SQL
+GOLD_TRIPS_BUILD_SQL = GOLD_TRIPS_WITH_FILE_KEYS_SQL
+DIMENSION_TABLES_BUILD_SQL = DIMENSION_COUNTS_SQL
