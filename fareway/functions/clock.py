@@ -12,10 +12,14 @@ from fareway.functions.sqltext import ident, number
 DAILY_WINDOW_OFFSET_HOURS = 6
 
 
-def minute_floor(column: str) -> str:
-    """The value with its seconds and fractions dropped."""
-    c = ident(column)
-    return f"({c} - make_dt_interval(0, 0, 0, extract(SECOND FROM {c})))"
+# Any wall-clock value of interest lies after this origin, so truncating the
+# elapsed minutes equals flooring them.
+MINUTE_ORIGIN = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
+
+
+def minutes_since_origin(column: str) -> str:
+    """Whole minutes from the origin to the value: seconds and fractions dropped."""
+    return f"CAST(CAST({ident(column)} - {MINUTE_ORIGIN} AS INTERVAL MINUTE) AS BIGINT)"
 
 
 def minute_boundaries(start: str, end: str) -> str:
@@ -23,7 +27,7 @@ def minute_boundaries(start: str, end: str) -> str:
 
     Negative when ``end`` is earlier, NULL when either is NULL.
     """
-    return f"CAST(CAST({minute_floor(end)} - {minute_floor(start)} AS INTERVAL MINUTE) AS INT)"
+    return f"CAST({minutes_since_origin(end)} - {minutes_since_origin(start)} AS INT)"
 
 
 def daily_window_start(column: str, offset_hours: int = DAILY_WINDOW_OFFSET_HOURS) -> str:

@@ -37,18 +37,28 @@ RATE_CODES = [
 EXPECTED_ROWS = {"vendor": 3, "payment_type": 6, "rate_code": 7, "location": 265}
 
 
+def _sql_literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(int(value))
+
+
+def values_relation(spark: SparkSession, rows: list[tuple], columns: list[str]) -> DataFrame:
+    """A literal table planned as a local relation (no scan, no Python data transfer)."""
+    body = ", ".join("(" + ", ".join(_sql_literal(v) for v in row) + ")" for row in rows)
+    return spark.sql(f"SELECT * FROM VALUES {body} AS t({', '.join(columns)})")
+
+
 def dim_vendor(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(VENDORS, "vendor_id int, vendor_name string, vendor_code string")
+    return values_relation(spark, VENDORS, ["vendor_id", "vendor_name", "vendor_code"])
 
 
 def dim_payment_type(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(
-        PAYMENT_TYPES, "payment_type_id int, payment_description string, payment_code string"
-    )
+    return values_relation(spark, PAYMENT_TYPES, ["payment_type_id", "payment_description", "payment_code"])
 
 
 def dim_rate_code(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame(RATE_CODES, "rate_code_id int, rate_description string, rate_code string")
+    return values_relation(spark, RATE_CODES, ["rate_code_id", "rate_description", "rate_code"])
 
 
 def dim_location(raw_zones: DataFrame) -> DataFrame:
