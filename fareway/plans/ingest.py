@@ -19,7 +19,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators import runlog
@@ -75,13 +75,16 @@ def _save(df: DataFrame, path: str) -> DataFrame:
 
 
 def source_candidates(sources: DataFrame) -> DataFrame:
-    """One source URL per (year, month): the one the listing saw answer 200, else the first."""
+    """One source URL per (year, month): the one the listing saw answer 200, else the first by URL.
+
+    A min aggregate per month (partial aggregation, no window), so a month
+    listed many times costs no more than one listed once.
+    """
     fetch = F.col("fetch_url") if "fetch_url" in sources.columns else F.col("url")
-    ranked = sources.select(
-        "year", "month", "url", fetch.alias("fetch_url"),
-        F.row_number().over(Window.partitionBy("year", "month").orderBy(
-            F.when(F.col("http_status") == 200, 0).otherwise(1), "url")).alias("__rank"))
-    return ranked.where("__rank = 1").drop("__rank")
+    preference = F.struct(F.when(F.col("http_status") == 200, 0).otherwise(1).alias("p"),
+                          F.col("url").alias("u"), fetch.alias("f"))
+    best = sources.groupBy("year", "month").agg(F.min(preference).alias("__best"))
+    return best.select("year", "month", F.col("__best.u").alias("url"), F.col("__best.f").alias("fetch_url"))
 
 
 def run_loads(ctx: LoadContext, runs: DataFrame, pipeline_name: str, parallelism: int,
@@ -177,14 +180,23 @@ def _ordered_loads(ctx: LoadContext, asks: DataFrame, order: list[str], keys: tu
     bytes_written per ask.
     """
     loaded = runlog.loaded_months(ctx.run_log()).withColumn("__loaded", F.lit(True))
-    by_month = Window.partitionBy("year", "month").orderBy(*order)
-    ranked = _save(asks.join(loaded, ["year", "month"], "left")
-                   .withColumn("__rank", F.row_number().over(by_month)), f"{ctx.work_dir}/asks")
-    first = ranked.where(F.col("__loaded").isNull() & (F.col("__rank") == 1))
+    # The first ask of each month, by a min aggregate: a month asked for by
+    # many requests is folded during partial aggregation, never gathered in
+    # one task.  Valid months number at most 12 per four-digit year, so the
+    # result has a proven bound and is broadcast back.
+    order_key = F.struct(*[F.col(c) for c in order])
+    firsts = asks.groupBy("year", "month").agg(F.min(order_key).alias("__first"))
+    ranked = _save(
+        asks.join(loaded, ["year", "month"], "left")
+        .join(F.broadcast(firsts), ["year", "month"], "left")
+        .withColumn("__is_first", F.col("__first") == order_key)
+        .drop("__first"),
+        f"{ctx.work_dir}/asks")
+    first = ranked.where(F.col("__loaded").isNull() & F.col("__is_first"))
     cols = [*keys, "year", "month"] + ([] if p_day else ["p_day"])
     first_out = run_loads(ctx, first.select(*cols), pipeline_name, parallelism, keys, p_day, tag="first")
     failed_months = first_out.where(~F.col("ok")).select("year", "month").distinct()
-    retry = ranked.where(F.col("__loaded").isNull() & (F.col("__rank") > 1)).join(
+    retry = ranked.where(F.col("__loaded").isNull() & ~F.col("__is_first")).join(
         failed_months, ["year", "month"], "left_semi")
     outcomes = first_out
     if retry.limit(1).count() > 0:
