@@ -37,8 +37,12 @@ def gold_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return star.gold_trips(silver(spark, source_dir), spark, locations(spark, source_dir))
 
 
+def _gold(spark: SparkSession, source_dir: str, labels: tuple[str, ...]) -> DataFrame:
+    return star.gold_trips(silver(spark, source_dir), spark, locations(spark, source_dir), labels=labels)
+
+
 def gold_label_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.gold_label_mix(gold_trips(spark, source_dir))
+    return trends.gold_label_mix(_gold(spark, source_dir, tuple(trends.LABEL_DIMENSIONS)))
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,7 +50,7 @@ def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_gold_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return trends.monthly_gold_trend(gold_trips(spark, source_dir))
+    return trends.monthly_gold_trend(_gold(spark, source_dir, ()))
 
 
 def daily_window_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,7 +64,7 @@ def unmatched_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_fare_quantiles_by_borough(spark: SparkSession, source_dir: str) -> DataFrame:
-    return approx.approx_fare_quantiles_by_borough(gold_trips(spark, source_dir))
+    return approx.approx_fare_quantiles_by_borough(_gold(spark, source_dir, ("pickup_borough",)))
 
 
 # ---------------------------------------------------------------------------
