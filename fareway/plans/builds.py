@@ -114,7 +114,7 @@ def dimension_tables_build(spark: SparkSession, source_dir: str, target: str | N
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the build jobs' returned rows.
+# Expected-result SQL (DuckDB dialect) for the build jobs' returned rows.
 # ---------------------------------------------------------------------------
 
 SILVER_TRIPS_BUILD_SQL = SILVER_WITH_FILE_KEYS_SQL

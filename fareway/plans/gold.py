@@ -68,7 +68,7 @@ def approx_fare_quantiles_by_borough(spark: SparkSession, source_dir: str) -> Da
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the gold queries.
+# Expected-result SQL (DuckDB dialect) for the gold queries.
 # ---------------------------------------------------------------------------
 
 # The three code dimensions as literal tables, and the location dimension.
@@ -84,7 +84,7 @@ DIMENSIONS_SQL = """
   dim_location AS (SELECT CAST(LocationID AS SMALLINT) AS location_id, Borough AS borough,
     Zone AS zone_name, service_zone FROM zone_lookup)"""
 
-_STAR = f"""WITH silver AS (SELECT file_year, file_month, {SILVER_SELECT_SQL} FROM trip_records), {DIMENSIONS_SQL},
+GOLD_CTE_SQL = f"""WITH silver AS (SELECT file_year, file_month, {SILVER_SELECT_SQL} FROM trip_records), {DIMENSIONS_SQL},
 labelled AS (
   SELECT t.*, v.vendor_name, p.payment_description, r.rate_description,
     pu.zone_name AS pickup_zone, pu.borough AS pickup_borough,
@@ -114,13 +114,13 @@ UNION ALL SELECT 'payment_type', count(*), 6 FROM dim_payment_type
 UNION ALL SELECT 'rate_code', count(*), 7 FROM dim_rate_code
 UNION ALL SELECT 'location', count(*), 265 FROM dim_location"""
 
-JOIN_CODE_LABELS_SQL = f"{_STAR} SELECT {_SILVER_COLS}, vendor_name, payment_description, rate_description FROM labelled"
-JOIN_ZONE_ROLES_SQL = f"""{_STAR}
+JOIN_CODE_LABELS_SQL = f"{GOLD_CTE_SQL} SELECT {_SILVER_COLS}, vendor_name, payment_description, rate_description FROM labelled"
+JOIN_ZONE_ROLES_SQL = f"""{GOLD_CTE_SQL}
 SELECT {_SILVER_COLS}, pickup_zone, pickup_borough, dropoff_zone, dropoff_borough FROM labelled"""
-GOLD_TRIPS_SQL = f"{_STAR} SELECT {_GOLD_COLS} FROM gold"
-GOLD_TRIPS_WITH_FILE_KEYS_SQL = f"{_STAR} SELECT file_year, file_month, {_GOLD_COLS} FROM gold"
+GOLD_TRIPS_SQL = f"{GOLD_CTE_SQL} SELECT {_GOLD_COLS} FROM gold"
+GOLD_TRIPS_WITH_FILE_KEYS_SQL = f"{GOLD_CTE_SQL} SELECT file_year, file_month, {_GOLD_COLS} FROM gold"
 
-GOLD_LABEL_MIX_SQL = f"""{_STAR},
+GOLD_LABEL_MIX_SQL = f"""{GOLD_CTE_SQL},
 rows AS (
   SELECT 'pickup_borough' AS dimension, pickup_borough AS label, fare_amount, trip_duration_mins FROM gold
   UNION ALL SELECT 'payment_description', payment_description, fare_amount, trip_duration_mins FROM gold
@@ -130,7 +130,7 @@ SELECT dimension, label, count(*) AS trips, count(*) / (SELECT count(*) FROM gol
   {exact_mean6('fare_amount')} AS avg_fare, avg(trip_duration_mins) AS avg_duration
 FROM rows GROUP BY dimension, label"""
 
-TOP_PICKUP_ZONES_SQL = f"""{_STAR},
+TOP_PICKUP_ZONES_SQL = f"""{GOLD_CTE_SQL},
 c AS (SELECT pickup_location_id, count(*) AS trips FROM silver
       WHERE is_valid_trip = 1 AND is_outlier = 0 AND pickup_location_id IS NOT NULL
       GROUP BY pickup_location_id),
@@ -139,21 +139,21 @@ r AS (SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_location_id) AS
 SELECT r.rank, r.location_id, l.zone_name, l.borough, r.trips
 FROM r LEFT JOIN dim_location l ON r.location_id = l.location_id WHERE r.rank <= 10"""
 
-MONTHLY_GOLD_TREND_SQL = f"""{_STAR}
+MONTHLY_GOLD_TREND_SQL = f"""{GOLD_CTE_SQL}
 SELECT CAST(year(pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month,
   count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
   {exact_mean6('fare_amount')} AS avg_fare, {exact_mean6('tip_amount')} AS avg_tip,
   avg(trip_duration_mins) AS avg_duration
 FROM gold GROUP BY 1, 2"""
 
-DAILY_WINDOW_TRIP_COUNTS_SQL = f"""{_STAR},
+DAILY_WINDOW_TRIP_COUNTS_SQL = f"""{GOLD_CTE_SQL},
 w AS (SELECT CAST(CAST(pickup_datetime - INTERVAL 6 HOUR AS DATE) AS TIMESTAMP) + INTERVAL 6 HOUR AS window_start,
         total_amount FROM gold WHERE pickup_datetime IS NOT NULL)
 SELECT window_start, window_start + INTERVAL 1 DAY AS window_end, count(*) AS trips,
   CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue
 FROM w GROUP BY window_start"""
 
-UNMATCHED_CODES_REPORT_SQL = f"""{_STAR},
+UNMATCHED_CODES_REPORT_SQL = f"""{GOLD_CTE_SQL},
 codes AS (
   SELECT 'vendor_id' AS code_column, CAST(vendor_id AS INTEGER) AS code_value FROM silver
   UNION ALL SELECT 'payment_type_id', payment_type_id FROM silver

@@ -7,7 +7,7 @@ the first error).  A month already holding a SUCCESS run is skipped, so a rerun
 copies nothing that is already loaded, while FAILED and unfinished runs never
 block a retry.
 
-The pending list, the start events and each copy round are written before the
+The pending list, the start events and each copy pass are written before the
 next step reads them, so lazy evaluation can never re-read a changed log or
 copy twice.  All steps are joins, anti joins and window functions over the
 requests; the driver only sequences the steps.

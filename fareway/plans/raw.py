@@ -46,7 +46,7 @@ def approx_top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the raw-layer queries.
+# Expected-result SQL (DuckDB dialect) for the raw-layer queries.
 # ---------------------------------------------------------------------------
 
 _NULLS = """count(*) AS total_rows,

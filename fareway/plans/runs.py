@@ -65,7 +65,7 @@ def catchup_windows(spark: SparkSession, source_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the run-log queries.
+# Expected-result SQL (DuckDB dialect) for the run-log queries.
 # ---------------------------------------------------------------------------
 
 

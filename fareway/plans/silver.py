@@ -120,7 +120,7 @@ def preview_rows(spark: SparkSession, source_dir: str, layer: str = "silver", n:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what each silver query returns, over
+# Expected-result SQL (DuckDB dialect) stating what each silver query returns, over
 # the input tables registered as views under their names.  The tests compare
 # each query with its statement.
 # ---------------------------------------------------------------------------

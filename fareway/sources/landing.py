@@ -136,7 +136,7 @@ def copy_with_retries(spark: SparkSession, manifest: DataFrame, policy: RetryPol
                       parallelism: int = 4, work_dir: str | None = None) -> DataFrame:
     """Copy every manifest row (copy_key, url, fetch_url, target), retrying failures.
 
-    Attempt rounds run as Spark jobs; between rounds the job waits
+    Attempt passes run as Spark jobs; between passes the job waits
     ``policy.wait_seconds`` and retries only the rows that failed.  Each
     round's outcome is written to ``work_dir`` before the next decision, so a
     lazy re-read never copies again.  Returns one row per manifest row with
@@ -161,8 +161,8 @@ def copy_with_retries(spark: SparkSession, manifest: DataFrame, policy: RetryPol
             break
         pending = failed.join(manifest.select("copy_key", "fetch_url"), "copy_key").select(
             "copy_key", "url", "fetch_url", "target")
-    rounds = spark.read.parquet(*done_paths)
-    successes = rounds.where(F.col("ok"))
+    passes = spark.read.parquet(*done_paths)
+    successes = passes.where(F.col("ok"))
     last = spark.read.parquet(done_paths[-1]).where(~F.col("ok"))
     return successes.unionByName(last)
 

@@ -43,7 +43,7 @@ def scan_all_months(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUB
     """Every landed month under ``root``: the 19 raw columns plus ``year`` and ``month``.
 
     The folder pattern is listed afresh on every call, so a month landed after
-    an earlier read is seen, and files outside the pattern (such as reference
+    an earlier read is seen, and files outside the pattern (such as lookup
     CSVs under the same root) are ignored.
     """
     return (spark.read.schema(LANDED_SCHEMA)

@@ -1,4 +1,4 @@
-"""Every query with a reference statement returns exactly the statement's rows."""
+"""Every query with an expected-result statement returns exactly the statement's rows."""
 
 from __future__ import annotations
 
@@ -64,7 +64,7 @@ ORDERED = {
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference(spark, name, tables):
+def test_matches_expected_sql(spark, name, tables):
     from conftest import data_root
 
     fn, sql = CASES[name]
@@ -73,6 +73,6 @@ def test_matches_reference(spark, name, tables):
 
 
 @pytest.mark.parametrize("name", sorted(ORDERED))
-def test_ordered_matches_reference(spark, name, sf01):
+def test_ordered_matches_expected_sql(spark, name, sf01):
     fn, sql = ORDERED[name]
     assert_same_rows(fn(spark, sf01), sql, sf01, ordered=True)

@@ -50,9 +50,9 @@ def test_copies_bytes_and_reports_failures(spark, scratch):
         "year=2024/month=01/trip-data/tripdata_2024-01.parquet",
         "year=2024/month=02/trip-data/tripdata_2024-02.parquet",
     ]
-    rounds = spark.read.parquet(os.path.join(scratch, "work", "attempt=*")).collect()
-    assert max(r.attempts for r in rounds if r.url.endswith("03.parquet")) == 4
-    assert max(r.attempts for r in rounds if r.url.endswith("01.parquet")) == 1
+    passes = spark.read.parquet(os.path.join(scratch, "work", "attempt=*")).collect()
+    assert max(r.attempts for r in passes if r.url.endswith("03.parquet")) == 4
+    assert max(r.attempts for r in passes if r.url.endswith("01.parquet")) == 1
 
 
 def test_repeated_copy_leaves_one_file(spark, scratch):

@@ -24,8 +24,8 @@ def test_drift_and_new_months(spark, scratch):
     _land(spark, scratch, "2024", "01", [trip(Airport_fee=1.75)])
     _land(spark, scratch, "2024", "02", [trip(Airport_fee=1.25)], rename=("Airport_fee", "airport_fee"))
     _land(spark, scratch, "2024", "03", [trip()], drop="Airport_fee")
-    os.makedirs(os.path.join(scratch, "reference"), exist_ok=True)
-    with open(os.path.join(scratch, "reference", "zones.csv"), "w") as f:
+    os.makedirs(os.path.join(scratch, "lookup"), exist_ok=True)
+    with open(os.path.join(scratch, "lookup", "zones.csv"), "w") as f:
         f.write("LocationID,Borough,Zone,service_zone\n1,EWR,Newark Airport,EWR\n")
     got = {(r.year, r.month): r.Airport_fee for r in trips.scan_all_months(spark, scratch).collect()}
     assert got == {("2024", "01"): 1.75, ("2024", "02"): 1.25, ("2024", "03"): None}
