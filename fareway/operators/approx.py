@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from fareway.operators.clean import gold_filter
 
 PAIR_RSD = 0.01
-QUANTILE_ACCURACY = 10_000
+# Rank error at most 1/2000 of the group: well inside a 1% tolerance, and cheaper to merge.
+QUANTILE_ACCURACY = 2_000
 
 
 def approx_distinct_zone_pairs(silver_with_keys: DataFrame, rsd: float = PAIR_RSD) -> DataFrame:
