@@ -13,18 +13,22 @@ def raw_trips(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def profile_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trip rows."""
     return profile.profile_row_count(raw_trips(spark, source_dir))
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL counts of ten raw columns with the row count."""
     return profile.profile_nulls(raw_trips(spark, source_dir))
 
 
 def profile_rule_violations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw rows breaking each of six overlapping data rules."""
     return profile.profile_rule_violations(raw_trips(spark, source_dir))
 
 
 def profile_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup time range and min, max and mean of raw fare and distance."""
     return profile.profile_ranges(raw_trips(spark, source_dir))
 
 
@@ -34,14 +38,17 @@ def bronze_month_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def flag_file_year_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips flagged when the pickup year differs from the file's year."""
     return clean.flag_file_year_mismatch(raw_trips(spark, source_dir))
 
 
 def file_year_mismatch_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per file month, trips whose pickup year differs from the file's year and how many stay valid."""
     return quality.file_year_mismatch_by_month(raw_trips(spark, source_dir))
 
 
 def approx_top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup zones holding at least 5% of all raw trips, with their trip counts."""
     return approx.approx_top_pickup_zones(raw_trips(spark, source_dir))
 
 

@@ -27,40 +27,49 @@ def current_log(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_log_state(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The current run log folded from its start and end events."""
     return runlog.run_log_state(events(spark, source_dir))
 
 
 def parse_load_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per requested month element, normalised and validated."""
     return runlog.parse_load_requests(requests(spark, source_dir))
 
 
 def months_loaded(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each requested month and whether the run log holds a successful load of it."""
     return runlog.months_loaded(requests(spark, source_dir), current_log(spark, source_dir))
 
 
 def months_pending(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Requested months with no successful load, once each."""
     return runlog.months_pending(requests(spark, source_dir), current_log(spark, source_dir))
 
 
 def month_load_status(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per month: runs by state, whether loaded, bytes loaded and the last success."""
     return runlog.month_load_status(current_log(spark, source_dir))
 
 
 def run_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Finished runs per pipeline and status with their duration range and mean."""
     return runlog.run_duration_stats(current_log(spark, source_dir))
 
 
 def bronze_log_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months present in the raw trips against months the run log says were loaded."""
     return runlog.bronze_log_reconciliation(read_table(spark, source_dir, "trip_records"),
                                             current_log(spark, source_dir))
 
 
 def tumbling_load_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each load request's daily 06:00 window and the load keys of its start."""
     return windows.tumbling_load_windows(requests(spark, source_dir))
 
 
 def catchup_windows(spark: SparkSession, source_dir: str,
                     start: dt.datetime = CATCHUP_START, end: dt.datetime = CATCHUP_END) -> DataFrame:
+    """Every finished daily window in the trigger's coverage and whether its month is loaded."""
     return windows.catchup_windows(spark, start, end, current_log(spark, source_dir))
 
 

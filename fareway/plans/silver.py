@@ -19,74 +19,92 @@ def silver(spark: SparkSession, source_dir: str, keep_file_keys: bool = False) -
 
 
 def cast_identifiers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five code columns narrowed to smallint identifiers."""
     return clean.cast_identifiers(_raw(spark, source_dir))
 
 
 def cast_timestamps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Pickup and dropoff as zone-less timestamps."""
     return clean.cast_timestamps(_raw(spark, source_dir))
 
 
 def cast_measures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distance and the nine money columns rounded to cents as decimal(10,2)."""
     return clean.cast_measures(_raw(spark, source_dir))
 
 
 def cast_store_flag(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The store-and-forward flag as one character of text."""
     return clean.cast_store_flag(_raw(spark, source_dir))
 
 
 def default_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Passenger count and airport fee with NULL defaulted to zero."""
     return clean.default_nulls(_raw(spark, source_dir))
 
 
 def clamp_negative_tip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tips with negatives set to zero, next to the untouched total."""
     return clean.clamp_negative_tip(_raw(spark, source_dir))
 
 
 def flag_passenger_known(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips flagged for a recorded passenger count."""
     return clean.flag_passenger_known(_raw(spark, source_dir))
 
 
 def flag_valid_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips flagged for passing every validity rule."""
     return clean.flag_valid_trip(_raw(spark, source_dir))
 
 
 def flag_outlier(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Raw trips flagged for extreme distance or fare."""
     return clean.flag_outlier(_raw(spark, source_dir))
 
 
 def trip_duration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Minute boundaries crossed between pickup and dropoff."""
     return clean.trip_duration(_raw(spark, source_dir))
 
 
 def silver_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The typed, cleaned and flagged projection of every raw trip."""
     return silver(spark, source_dir)
 
 
 def gold_filter(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver trips that are valid and not outliers."""
     return clean.gold_filter(silver(spark, source_dir))
 
 
 def quality_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Trips and mean fare and distance per (is_valid_trip, is_outlier) pair."""
     return quality.quality_breakdown(silver(spark, source_dir))
 
 
 def ordered_breakdown(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The flag breakdown, valid groups first, then non-outliers first."""
     return quality.ordered_breakdown(silver(spark, source_dir))
 
 
 def quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Totals of all trips and of each silver quality flag."""
     return quality.quality_summary(silver(spark, source_dir))
 
 
 def check_min_tip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The smallest cleaned tip; never negative by the cleaning rule."""
     return quality.check_min_tip(silver(spark, source_dir))
 
 
 def check_null_airport_fee(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Silver rows whose airport fee is still NULL; always 0 by the cleaning rule."""
     return quality.check_null_airport_fee(silver(spark, source_dir))
 
 
 def valid_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duration range and truncated mean of valid trips, outliers included."""
     return quality.valid_duration_stats(silver(spark, source_dir))
 
 
@@ -96,14 +114,17 @@ def silver_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_quality_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The validity and outlier breakdown per file month."""
     return quality.monthly_quality_trend(silver(spark, source_dir, keep_file_keys=True))
 
 
 def zone_pair_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean trips and means per pickup-dropoff zone pair."""
     return trends.zone_pair_trips(silver(spark, source_dir))
 
 
 def approx_distinct_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean trips per file month with the estimated number of distinct pickup-dropoff zone pairs."""
     return approx.approx_distinct_zone_pairs(silver(spark, source_dir, keep_file_keys=True))
 
 
