@@ -44,14 +44,17 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the configured checkpoint folder; only when none is set, make a private one.
 
-    A cluster should always name a shared folder in ``spark.checkpoint.dir``; the
-    fallback exists for local runs and tests.
+    A cluster must name a shared folder in ``spark.checkpoint.dir``; only a
+    local-mode session falls back to a private temporary folder.
     """
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage; "
+                               "a machine-local folder does not survive the loss of an executor")
         configured = tempfile.mkdtemp(prefix="fareway-checkpoints-")
         log.warning("spark.checkpoint.dir is not set; using %s for this session", configured)
     spark.sparkContext.setCheckpointDir(configured)

@@ -9,7 +9,8 @@ from fareway.sources.trips import scan_all_months
 
 
 def _plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The executed physical plan; with adaptive execution, only its final plan."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
 def test_gold_trips_never_shuffles_the_trips(spark, sf01):
@@ -36,3 +37,20 @@ def test_month_filter_prunes_folders(spark, sf001, scratch):
     plan = _plan(df)
     assert "PartitionFilters: [isnotnull(year" in plan and "(month#" in plan
     assert df.count() == trips.where("file_year = '2024' AND file_month = '02'").count()
+
+
+def test_silver_is_a_single_stage(spark, sf01):
+    df = silver.silver_trips(spark, sf01)
+    df.count()
+    plan = _plan(df)
+    assert "Exchange" not in plan and "*(1)" in plan
+
+
+def test_month_profile_is_one_aggregate(spark, sf01):
+    from fareway.plans import raw
+
+    df = raw.bronze_month_profile(spark, sf01)
+    df.collect()
+    plan = _plan(df)
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "partial_sum" in plan or "partial_count" in plan
