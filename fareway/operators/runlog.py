@@ -224,3 +224,24 @@ def bronze_log_reconciliation(raw: DataFrame, run_log: DataFrame) -> DataFrame:
         "year", "month", rows.alias("trip_rows"), is_loaded.alias("is_loaded"),
         F.when((rows > 0) & is_loaded, "ok").when(rows > 0, "unlogged").otherwise("missing").alias("state"),
     )
+
+
+STALE_AFTER_HOURS = 24
+
+
+def stale_runs_report(events: DataFrame, stale_after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
+    """Runs still RUNNING more than ``stale_after_hours`` after their start.
+
+    Age is measured against the latest event in the log, not the wall clock,
+    so the report is the same whenever it is computed over the same events.
+    Such runs never block a retry, but they usually mean a load died without
+    logging its end.
+    """
+    log = run_log_current(events)
+    # A scalar subquery: computed once, then used as a constant in every task.
+    latest = events.select(F.max("event_time")).scalar()
+    age = ((latest - F.col("start_time")).cast("interval hour")).cast("bigint")
+    return (log.where(F.col("status") == RUNNING)
+            .select("run_id", "pipeline_name", "p_year", "p_month", "p_day", "start_time",
+                    age.alias("hours_running"))
+            .where(F.col("hours_running") > stale_after_hours))

@@ -101,3 +101,14 @@ def unmatched_codes_report(silver: DataFrame, spark: SparkSession, locations: Da
     known = broadcast_if_small(known_codes(spark, locations))
     # A NULL code equals nothing, so the anti join keeps it.
     return counts.join(known, ["code_column", "code_value"], "left_anti")
+
+
+def borough_flows(gold: DataFrame) -> DataFrame:
+    """Clean trips, revenue and mean fare between pickup and dropoff boroughs per calendar month."""
+    return gold.groupBy(F.year("pickup_datetime").alias("pickup_year"),
+                        F.month("pickup_datetime").alias("pickup_month"),
+                        "pickup_borough", "dropoff_borough").agg(
+        F.count(F.lit(1)).alias("trips"),
+        F.sum("total_amount").cast("decimal(20,2)").alias("revenue"),
+        F.avg("fare_amount").alias("avg_fare"),
+    )

@@ -69,6 +69,11 @@ def daily_window_trip_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return windows.daily_window_trip_counts(gold_filter(silver(spark, source_dir)))
 
 
+def borough_flows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean trips, revenue and mean fare between pickup and dropoff boroughs per month."""
+    return trends.borough_flows(_gold(spark, source_dir, ("pickup_borough", "dropoff_borough")))
+
+
 def unmatched_codes_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver trips per code value that no dimension knows."""
     return trends.unmatched_codes_report(silver(spark, source_dir), spark, locations(spark, source_dir))
@@ -181,3 +186,9 @@ known AS (
 SELECT code_column, code_value, count(*) AS trips FROM codes c
 WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.code_column = c.code_column AND k.code_value = c.code_value)
 GROUP BY code_column, code_value"""
+
+BOROUGH_FLOWS_SQL = f"""{GOLD_CTE_SQL}
+SELECT CAST(year(pickup_datetime) AS INTEGER) AS pickup_year, CAST(month(pickup_datetime) AS INTEGER) AS pickup_month,
+  pickup_borough, dropoff_borough, count(*) AS trips, CAST(sum(total_amount) AS DECIMAL(20,2)) AS revenue,
+  {exact_mean6('fare_amount')} AS avg_fare
+FROM gold GROUP BY 1, 2, 3, 4"""

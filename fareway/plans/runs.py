@@ -62,6 +62,11 @@ def bronze_log_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame
                                             current_log(spark, source_dir))
 
 
+def stale_runs_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs still RUNNING more than a day after their start, by the log's own latest event."""
+    return runlog.stale_runs_report(events(spark, source_dir))
+
+
 def tumbling_load_windows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each load request's daily 06:00 window and the load keys of its start."""
     return windows.tumbling_load_windows(requests(spark, source_dir))
@@ -185,3 +190,10 @@ CATCHUP_WINDOWS_SQL = f"""WITH {RUN_LOG_SQL.strip()},
 SELECT k.*, EXISTS (SELECT 1 FROM run_log l WHERE l.status = 'SUCCESS' AND l.p_year = k.p_year
                     AND l.p_month = k.p_month) AS is_loaded
 FROM k"""
+
+STALE_RUNS_REPORT_SQL = f"""WITH {RUN_LOG_SQL.strip()},
+  latest AS (SELECT max(event_time) AS t FROM run_events)
+SELECT run_id, pipeline_name, p_year, p_month, p_day, start_time,
+  CAST(floor((epoch(latest.t) - epoch(start_time)) / 3600) AS BIGINT) AS hours_running
+FROM run_log, latest
+WHERE status = 'RUNNING' AND floor((epoch(latest.t) - epoch(start_time)) / 3600) > 24"""

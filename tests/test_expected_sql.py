@@ -54,6 +54,8 @@ CASES = {
     "bronze_log_reconciliation": (runs.bronze_log_reconciliation, runs.BRONZE_LOG_RECONCILIATION_SQL),
     "tumbling_load_windows": (runs.tumbling_load_windows, runs.TUMBLING_LOAD_WINDOWS_SQL),
     "catchup_windows": (runs.catchup_windows, runs.CATCHUP_WINDOWS_SQL),
+    "stale_runs_report": (runs.stale_runs_report, runs.STALE_RUNS_REPORT_SQL),
+    "borough_flows": (gold.borough_flows, gold.BOROUGH_FLOWS_SQL),
 }
 
 ORDERED = {
