@@ -108,3 +108,16 @@ def test_retry_counts_attempts(spark, scratch):
     out = {r.month: (r.attempts, r.final_status) for r in
            ingest.retry_failed_months(spark, tables, os.path.join(scratch, "r"), log_dir, sources, FAST).collect()}
     assert out == {"02": (1, "SUCCESS"), "03": (1, "SUCCESS"), "04": (4, "FAILED")}
+
+
+def test_no_copy_when_the_start_cannot_be_logged(spark, scratch):
+    sources, tables, _ = _tables(spark, scratch)
+    blocked = os.path.join(scratch, "not-a-folder")
+    with open(blocked, "w") as f:
+        f.write("a file where the run log folder should be")
+    target = os.path.join(scratch, "bronze")
+    import pytest
+
+    with pytest.raises(Exception):
+        ingest.land_requested_months(spark, tables, target, blocked, sources, FAST)
+    assert not os.path.exists(target)
