@@ -38,7 +38,3 @@ def daily_window_start(column: str, offset_hours: int = DAILY_WINDOW_OFFSET_HOUR
         f"(CAST(CAST({c} - make_dt_interval(0, {h}, 0, 0) AS DATE) AS TIMESTAMP_NTZ)"
         f" + make_dt_interval(0, {h}, 0, 0))"
     )
-
-
-def plus_one_day(expr: str) -> str:
-    return f"({expr} + INTERVAL 1 DAY)"

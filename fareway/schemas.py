@@ -32,7 +32,6 @@ RAW_TRIP_COLUMNS = [n for n, _ in RAW_TRIP_FIELDS]
 
 # Partition keys of a landed file, as zero-padded text.
 FILE_KEY_FIELDS = [("file_year", T.StringType()), ("file_month", T.StringType())]
-FILE_KEYS = [n for n, _ in FILE_KEY_FIELDS]
 
 # The trip table as delivered: file keys first, then the raw columns.
 TRIP_RECORDS_SCHEMA = T.StructType(

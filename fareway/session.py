@@ -37,14 +37,6 @@ def build_session(master: str | None = None, app_name: str = "fareway", **conf:
     return builder.getOrCreate()
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared folder the cluster names for checkpoints, if any."""
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    return spark.conf.get("spark.checkpoint.dir", None) or None
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Use the configured checkpoint folder; only when none is set, make a private one.
 
