@@ -9,6 +9,9 @@ names as zero-padded text, which makes a month filter prune whole folders.
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -51,25 +54,59 @@ def scan_all_months(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUB
             .parquet(all_months_glob(root, subfolder)))
 
 
-def scan_months_with_type_drift(spark: SparkSession, root: str, months: list[tuple[str, str]],
+def landed_months(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUBFOLDER) -> list[tuple[str, str]]:
+    """(year, month) of every month folder holding files, from the file listing only."""
+    files = (spark.read.option("basePath", root.rstrip("/")).schema(LANDED_SCHEMA)
+             .parquet(all_months_glob(root, subfolder)).inputFiles())
+    keys = {m.groups() for f in files if (m := re.search(r"/year=([^/]+)/month=([^/]+)/", f))}
+    return sorted(keys)
+
+
+_DECLARED = {f.name.lower(): f for f in RAW_TRIP_SCHEMA.fields}
+
+
+def _file_fields(spark: SparkSession, folder: str) -> dict[str, T.DataType]:
+    """The physical type each raw column has in a month's files (names folded to lower case)."""
+    schema = spark.read.parquet(folder).schema
+    return {f.name.lower(): f.dataType for f in schema.fields if f.name.lower() in _DECLARED}
+
+
+def _read_months_as_declared(spark: SparkSession, root: str, months: list[tuple[str, str]],
+                             subfolder: str, found: dict[str, T.DataType]) -> DataFrame:
+    """Read months sharing one file schema with that schema, then cast to the declared raw types."""
+    own = T.StructType([T.StructField(_DECLARED[n].name, found[n], True) for n in _DECLARED if n in found]
+                       + [T.StructField("year", T.StringType()), T.StructField("month", T.StringType())])
+    folders = [month_folder(root, y, m, subfolder) for y, m in months]
+    part = spark.read.schema(own).option("basePath", root.rstrip("/")).parquet(*folders)
+    cols = [(F.col(f.name) if f.name.lower() in found else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in RAW_TRIP_SCHEMA.fields]
+    return part.select(*cols, "year", "month")
+
+
+def scan_months_with_type_drift(spark: SparkSession, root: str, months: list[tuple[str, str]] | None = None,
                                 subfolder: str = DEFAULT_SUBFOLDER) -> DataFrame:
-    """Read months whose files disagree on a column's physical type.
+    """Read landed months whose files disagree on a column's physical type.
 
-    Each month is read with its own file schema, cast to the declared raw types
-    and combined by name.  ``months`` lists the (year, month) folders to read;
-    the driver only reads one footer per month.
+    Months are grouped by their file schema (the driver reads one footer per
+    month, a number bounded by the calendar); each group is read with its own
+    types, cast to the declared raw types, and the groups are combined by
+    name.  When every month already matches the declared types this is the
+    single scan of :func:`scan_all_months`.
     """
+    months = landed_months(spark, root, subfolder) if months is None else months
+    groups: dict[tuple, list] = defaultdict(list)
+    fields: dict[tuple, dict] = {}
+    for y, m in months:
+        found = _file_fields(spark, month_folder(root, y, m, subfolder))
+        key = tuple(sorted((n, t.simpleString()) for n, t in found.items()))
+        groups[key].append((y, m))
+        fields[key] = found
+    if months and all(all(_DECLARED[n].dataType == t for n, t in fields[key].items()) for key in groups):
+        return scan_all_months(spark, root, subfolder)
     out = None
-    for year, month in months:
-        folder = month_folder(root, year, month, subfolder)
-        part = spark.read.parquet(folder)
-        have = {f.name.lower(): f.name for f in part.schema.fields}
-        cols = [
-            (F.col(have[name.lower()]) if name.lower() in have else F.lit(None)).cast(dtype).alias(name)
-            for name, dtype in ((f.name, f.dataType) for f in RAW_TRIP_SCHEMA.fields)
-        ]
-        part = part.select(*cols, F.lit(year).alias("year"), F.lit(month).alias("month"))
+    for key, members in groups.items():
+        part = _read_months_as_declared(spark, root, members, subfolder, fields[key])
         out = part if out is None else out.unionByName(part)
     if out is None:
         return spark.createDataFrame([], LANDED_SCHEMA)
-    return out.select(*RAW_TRIP_COLUMNS, "year", "month")
+    return out

@@ -80,3 +80,27 @@ def test_rewriting_a_month_touches_only_that_month(spark, scratch):
     assert before == after
     counts = sorted(tuple(r) for r in partitions.month_row_counts(spark, scratch).collect())
     assert counts == [("2024", "01", 1), ("2024", "02", 1), ("2024", "03", 1)]
+
+
+def test_type_drift_is_found_from_the_files(spark, scratch):
+    from pyspark.sql import functions as F
+
+    _land(spark, scratch, "2024", "01", [trip(passenger_count=2, Airport_fee=1.75)])
+    _land(spark, scratch, "2024", "02", [trip(passenger_count=4)], rename=("Airport_fee", "airport_fee"))
+    df = trips_df(spark, [trip(passenger_count=3, VendorID=None)]).drop("file_year", "file_month", "Airport_fee")
+    (df.withColumn("passenger_count", F.col("passenger_count").cast("double"))
+     .withColumn("VendorID", F.col("VendorID").cast("bigint"))
+     .write.parquet(trips.month_folder(scratch, "2024", "03")))
+    assert trips.landed_months(spark, scratch) == [("2024", "01"), ("2024", "02"), ("2024", "03")]
+    out = trips.scan_months_with_type_drift(spark, scratch)
+    assert out.schema == trips.LANDED_SCHEMA
+    got = sorted((r.month, r.passenger_count, r.Airport_fee) for r in out.collect())
+    assert got == [("01", 2, 1.75), ("02", 4, 0.0), ("03", 3, None)]
+
+
+def test_no_drift_reads_in_one_scan(spark, scratch):
+    _land(spark, scratch, "2024", "01", [trip()])
+    _land(spark, scratch, "2024", "02", [trip()], rename=("Airport_fee", "airport_fee"))
+    out = trips.scan_months_with_type_drift(spark, scratch)
+    assert "Union" not in out._jdf.queryExecution().optimizedPlan().toString()
+    assert out.count() == 2
