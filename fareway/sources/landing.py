@@ -181,3 +181,33 @@ def land_files(spark: SparkSession, manifest: DataFrame, target_root: str,
                     F.when(ok, 1).otherwise(0).cast("bigint").alias("files_written"),
                     F.when(ok, F.col("bytes_written")).otherwise(0).cast("bigint").alias("bytes_written"),
                     F.when(ok, F.lit(None).cast("string")).otherwise(F.col("error")).alias("error_message")))
+
+
+def audit_landed_files(spark: SparkSession, target_root: str, sources: DataFrame,
+                       subfolder: str = DEFAULT_SUBFOLDER) -> DataFrame:
+    """Compare every landed file with the source listing's size for it.
+
+    The landed side is a metadata-only listing (path and length; file
+    contents are never read), so the audit costs one listing of the raw
+    layer.  Listed files are those the listing saw answer 200.  ``status`` is
+    ``ok`` (sizes equal), ``size_mismatch``, ``missing`` (listed, not landed)
+    or ``unexpected`` (landed, not listed).
+    """
+    root = target_root.rstrip("/")
+    mid = f"/{subfolder}" if subfolder else ""
+    landed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
+              .load(f"{root}/year=*/month=*{mid}")
+              .select(F.regexp_extract("path", r"/year=([^/]+)/", 1).alias("year"),
+                      F.regexp_extract("path", r"/month=([^/]+)/", 1).alias("month"),
+                      F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),
+                      F.col("length").alias("landed_bytes")))
+    listed = (sources.where(F.col("http_status") == 200)
+              .select("year", "month",
+                      F.regexp_extract("url", r"([^/?#]+)(?:[?#].*)?$", 1).alias("file_name"),
+                      F.col("size_bytes").alias("expected_bytes")))
+    both = listed.join(landed, ["year", "month", "file_name"], "full")
+    status = (F.when(F.col("landed_bytes").isNull(), "missing")
+              .when(F.col("expected_bytes").isNull(), "unexpected")
+              .when(F.col("landed_bytes") == F.col("expected_bytes"), "ok")
+              .otherwise("size_mismatch"))
+    return both.select("year", "month", "file_name", "expected_bytes", "landed_bytes", status.alias("status"))

@@ -65,3 +65,27 @@ def test_repeated_copy_leaves_one_file(spark, scratch):
         assert [r.status for r in rows] == ["SUCCESS"]
     assert _visible(target) == ["year=2024/month=05/trip-data/tripdata_2024-05.parquet"]
     assert [f for _, _, fs in os.walk(target) for f in fs if f.endswith(".tmp")] == []
+
+
+def test_audit_finds_missing_short_and_unexpected_files(spark, scratch):
+    a = _source(scratch, "tripdata_2024-01.parquet", 500)
+    b = _source(scratch, "tripdata_2024-02.parquet", 700)
+    target = os.path.join(scratch, "bronze")
+    manifest = _manifest(spark, [("https://x.invalid/tripdata_2024-01.parquet", "2024", "01", f"file://{a}"),
+                                 ("https://x.invalid/tripdata_2024-02.parquet", "2024", "02", f"file://{b}")])
+    land_files(spark, manifest, target, policy=FAST, work_dir=os.path.join(scratch, "w")).collect()
+    stray = os.path.join(target, "year=2024", "month=05", "trip-data", "extra.parquet")
+    os.makedirs(os.path.dirname(stray))
+    with open(stray, "wb") as f:
+        f.write(b"x" * 10)
+    listing = spark.createDataFrame(
+        [("https://x.invalid/tripdata_2024-01.parquet", "2024", "01", 200, 500, None),
+         ("https://x.invalid/tripdata_2024-02.parquet?v=2", "2024", "02", 200, 999, None),
+         ("https://x.invalid/tripdata_2024-03.parquet", "2024", "03", 200, 42, None),
+         ("https://x.invalid/tripdata_2024-04.parquet", "2024", "04", 404, None, None)],
+        "url string, year string, month string, http_status int, size_bytes bigint, last_modified timestamp_ntz")
+    from fareway.sources.landing import audit_landed_files
+
+    got = {(r.month, r.file_name): r.status for r in audit_landed_files(spark, target, listing).collect()}
+    assert got == {("01", "tripdata_2024-01.parquet"): "ok", ("02", "tripdata_2024-02.parquet"): "size_mismatch",
+                   ("03", "tripdata_2024-03.parquet"): "missing", ("05", "extra.parquet"): "unexpected"}
