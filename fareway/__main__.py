@@ -53,6 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--out", help="write the result as Parquet here")
     run.add_argument("--show", type=int, default=20, help="rows to show when --out is not given")
     run.add_argument("--master", help="Spark master for local runs, e.g. local[8]")
+    run.add_argument("--explain", action="store_true", help="print the formatted physical plan instead of running")
     run.add_argument("--target", help="output folder of a build job")
     run.add_argument("--target-root", help="raw layer root of a load job")
     run.add_argument("--log-dir", help="run-log folder of a load job")
@@ -74,6 +75,9 @@ def main(argv: list[str] | None = None) -> int:
         parser.error(f"{args.job} does not take {', '.join('--' + k.replace('_', '-') for k in unknown)}")
     spark = build_session(args.master, app_name=f"fareway {args.job}")
     result = fn(spark, args.tables, **extra)
+    if args.explain:
+        result.explain("formatted")
+        return 0
     if args.out:
         result.write.mode("overwrite").parquet(args.out)
     else:
