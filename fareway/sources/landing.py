@@ -163,12 +163,15 @@ def copy_with_retries(spark: SparkSession, manifest: DataFrame, policy: RetryPol
 
 def land_files(spark: SparkSession, manifest: DataFrame, target_root: str,
                subfolder: str = DEFAULT_SUBFOLDER, policy: RetryPolicy = RetryPolicy(),
-               parallelism: int = 4, work_dir: str | None = None) -> DataFrame:
+               parallelism: int | None = None, work_dir: str | None = None) -> DataFrame:
     """Copy each (url, year, month[, fetch_url]) row into ``year=YYYY/month=MM/<subfolder>/``.
 
-    Returns url, year, month, status, files_written, bytes_written and
-    error_message per manifest row.
+    ``parallelism`` caps how many files are copied at once; by default every
+    task slot of the cluster may copy.  Returns url, year, month, status,
+    files_written, bytes_written and error_message per manifest row.
     """
+    if parallelism is None:
+        parallelism = spark.sparkContext.defaultParallelism
     fetch = F.col("fetch_url") if "fetch_url" in manifest.columns else F.col("url")
     m = manifest.select(
         F.col("url").alias("copy_key"), "url", fetch.alias("fetch_url"), "year", "month",
