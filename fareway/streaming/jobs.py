@@ -17,7 +17,7 @@ from fareway.operators.clean import to_silver
 from fareway.operators.quality import summary_measures
 from fareway.operators.runlog import fold_events, state_from_folded
 from fareway.schemas import SILVER_COLUMNS
-from fareway.streaming.sinks import epoch_writer, read_latest_epoch
+from fareway.streaming.sinks import epoch_writer, read_latest_per_key
 from fareway.streaming.sources import landed_trips_stream, run_events_stream
 from fareway.sources.trips import DEFAULT_SUBFOLDER
 
@@ -52,7 +52,7 @@ def quality_counts(spark: SparkSession, landed_root: str, target: str, checkpoin
     silver = to_silver(_keyed_raw(landed_trips_stream(spark, landed_root, subfolder)),
                        keep=("file_year", "file_month"))
     agg = silver.groupBy("file_year", "file_month").agg(*summary_measures())
-    (agg.writeStream.outputMode("complete")
+    (agg.writeStream.outputMode("update")
      .option("checkpointLocation", checkpoint)
      .foreachBatch(epoch_writer(target))
      .trigger(availableNow=True)
@@ -79,7 +79,7 @@ def windowed_trip_counts(spark: SparkSession, landed_root: str, target: str, che
         F.sum("is_valid_trip").cast("bigint").alias("valid_trips"),
         F.sum("is_outlier").cast("bigint").alias("outlier_trips"),
     )
-    (agg.writeStream.outputMode("complete")
+    (agg.writeStream.outputMode("update")
      .option("checkpointLocation", checkpoint)
      .foreachBatch(epoch_writer(target))
      .trigger(availableNow=True)
@@ -87,8 +87,15 @@ def windowed_trip_counts(spark: SparkSession, landed_root: str, target: str, che
      .awaitTermination())
 
 
+def read_quality_counts(spark: SparkSession, target: str) -> DataFrame:
+    """Current quality totals per file month."""
+    return read_latest_per_key(spark, target, ["file_year", "file_month"]).select(
+        "file_year", "file_month", "total_trips", "invalid_trips", "outlier_trips", "unknown_passenger")
+
+
 def read_windowed_trip_counts(spark: SparkSession, target: str) -> DataFrame:
-    out = read_latest_epoch(spark, target)
+    """Current trip, valid and outlier counts per daily window."""
+    out = read_latest_per_key(spark, target, ["window_start"])
     return out.select("window_start", (F.col("window_start") + F.expr("INTERVAL 1 DAY")).alias("window_end"),
                       "trips", "valid_trips", "outlier_trips")
 
@@ -98,26 +105,22 @@ def run_log_state_stream(spark: SparkSession, events_folder: str, target: str, c
 
     The stream keeps one folded row per run (its start and its highest-seq
     end), so repeated deliveries and late or early ends change nothing; each
-    batch numbers the runs and writes the full log.
+    batch writes only the runs it changed.
     """
     folded = fold_events(run_events_stream(spark, events_folder))
-
-    def finish(batch: DataFrame) -> DataFrame:
-        return run_log_state_from_folded(batch)
-
-    (folded.writeStream.outputMode("complete")
+    (folded.writeStream.outputMode("update")
      .option("checkpointLocation", checkpoint)
-     .foreachBatch(epoch_writer(target, finish))
+     .foreachBatch(epoch_writer(target))
      .trigger(availableNow=True)
      .start()
      .awaitTermination())
 
 
-def run_log_state_from_folded(folded: DataFrame) -> DataFrame:
+def read_run_log_state(spark: SparkSession, target: str) -> DataFrame:
+    """The current run log: the newest folded row of each run, numbered by start time."""
     from fareway.functions.numbering import number_rows
     from fareway.schemas import RUN_LOG_COLUMNS
 
-    current = state_from_folded(folded)
+    current = state_from_folded(read_latest_per_key(spark, target, ["run_id"]))
     numbered = number_rows(current, ["start_time", "run_id"], "log_id")
     return numbered.select(F.col("log_id").cast("int").alias("log_id"), *RUN_LOG_COLUMNS[1:])
-

@@ -1,9 +1,11 @@
 """Idempotent sinks for streaming aggregates.
 
-A complete-mode aggregate hands every micro-batch the whole current result.
-Each batch is written to its own ``epoch=<batch id>`` folder; a batch replayed
-after a failure rewrites the same folder, and readers take the newest epoch,
-so a restart never double counts.
+An update-mode aggregate hands every micro-batch only the keys whose values
+changed.  Each batch is written to its own ``epoch=<batch id>`` folder; a
+batch replayed after a failure rewrites the same folder.  Readers take, for
+each key, the row from the newest epoch that holds it, so a restart never
+double counts and a batch writes work proportional to what changed, not to
+the whole result.
 """
 
 from __future__ import annotations
@@ -21,10 +23,12 @@ def epoch_writer(target: str, transform: Callable[[DataFrame], DataFrame] | None
     return write
 
 
-def read_latest_epoch(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete result written by :func:`epoch_writer`."""
+def read_latest_per_key(spark: SparkSession, target: str, keys: list[str]) -> DataFrame:
+    """For each key, the row written by the newest epoch that holds it."""
     root = target.rstrip("/")
-    epochs = (spark.read.option("basePath", root).parquet(f"{root}/epoch=*")
-              .select(F.max("epoch").alias("e")))
-    latest = epochs.collect()[0]["e"]
-    return spark.read.parquet(f"{root}/epoch={latest}")
+    rows = spark.read.option("basePath", root).parquet(f"{root}/epoch=*")
+    values = [c for c in rows.columns if c not in keys and c != "epoch"]
+    # Epochs compare as numbers: epoch 10 is newer than epoch 9.
+    epoch = F.col("epoch").cast("bigint")
+    latest = rows.groupBy(*keys).agg(F.max_by(F.struct(*values), epoch).alias("__v"))
+    return latest.select(*keys, *[F.col(f"__v.{c}").alias(c) for c in values])

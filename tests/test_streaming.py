@@ -14,7 +14,6 @@ from fareway.operators.runlog import run_log_state
 from fareway.schemas import RUN_EVENT_SCHEMA
 from fareway.sources.trips import month_folder
 from fareway.streaming import jobs
-from fareway.streaming.sinks import read_latest_epoch
 
 T = dt.datetime
 
@@ -67,7 +66,7 @@ def test_quality_and_window_counts_survive_restart(spark, scratch):
         job(spark, root, os.path.join(scratch, name), os.path.join(scratch, name + "_ckpt"))
     silver = to_silver(trips_df(spark, first + late), keep=("file_year", "file_month"))
     q = {(r.file_year, r.file_month): (r.total_trips, r.invalid_trips, r.outlier_trips, r.unknown_passenger)
-         for r in read_latest_epoch(spark, os.path.join(scratch, "q")).collect()}
+         for r in jobs.read_quality_counts(spark, os.path.join(scratch, "q")).collect()}
     want = {(r.file_year, r.file_month): (r.t, r.i, r.o, r.u) for r in silver.groupBy("file_year", "file_month").agg(
         F.count("*").alias("t"), F.sum(1 - F.col("is_valid_trip")).alias("i"), F.sum("is_outlier").alias("o"),
         F.sum(1 - F.col("is_passenger_known")).alias("u")).collect()}
@@ -91,6 +90,6 @@ def test_run_log_stream_matches_batch_fold(spark, scratch):
     for chunk in (rows[:1], rows[1:3], rows[3:]):
         spark.createDataFrame(chunk, RUN_EVENT_SCHEMA).coalesce(1).write.mode("append").parquet(events)
         jobs.run_log_state_stream(spark, events, target, ckpt)
-    got = read_latest_epoch(spark, target)
+    got = jobs.read_run_log_state(spark, target)
     want = run_log_state(spark.createDataFrame(rows, RUN_EVENT_SCHEMA))
     assert normalized(got.collect()) == normalized(want.collect())
