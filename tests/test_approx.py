@@ -52,3 +52,9 @@ def test_quantiles_are_values_with_close_ranks(spark):
         ranks = [i for i, f in enumerate(ordered) if abs(f - float(value)) < 1e-9]
         assert ranks, "returned value must be an actual value"
         assert min(abs(i + 1 - q * len(ordered)) for i in ranks) <= 0.01 * len(ordered)
+
+
+def test_heavy_hitters_with_no_hot_value(spark):
+    df = spark.createDataFrame([(i,) for i in range(5000)], "PULocationID int")
+    out = heavy_hitters(df, "PULocationID", 0.05)
+    assert out.collect() == [] and out.columns == ["PULocationID", "est_trips"]

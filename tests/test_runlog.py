@@ -127,3 +127,15 @@ def test_start_and_end_events(spark):
     assert ok.event_time == T(2024, 7, 1)  # never before the start
     assert (bad.status, bad.files_written, bad.bytes_written, bad.error_message) == (
         "FAILED", 0, 0, "HTTP Error 404")
+
+
+def test_stale_runs_are_aged_by_the_latest_event(spark):
+    rows = [
+        ev("old", 0, T(2024, 1, 1, 0), "RUNNING", "p", "2024", "01", "01"),       # 25 h before the latest event
+        ev("edge", 0, T(2024, 1, 1, 1), "RUNNING", "p", "2024", "01", "01"),      # exactly 24 h: not stale
+        ev("done", 0, T(2023, 12, 1), "RUNNING", "p", "2023", "12", "01"),
+        ev("done", 1, T(2023, 12, 1, 1), "SUCCESS", files=1, nbytes=1, msg="NA"),
+        ev("new", 0, T(2024, 1, 2, 1), "RUNNING", "p", "2024", "01", "01"),
+    ]
+    got = [(r.run_id, r.hours_running) for r in runlog.stale_runs_report(events_df(spark, rows)).collect()]
+    assert got == [("old", 25)]
