@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,9 +56,17 @@ def scan_all_months(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUB
 
 
 def landed_months(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUBFOLDER) -> list[tuple[str, str]]:
-    """(year, month) of every month folder holding files, from the file listing only."""
-    files = (spark.read.option("basePath", root.rstrip("/")).schema(LANDED_SCHEMA)
-             .parquet(all_months_glob(root, subfolder)).inputFiles())
+    """(year, month) of every month folder holding files, from the file listing only.
+
+    A root with no landed month yet gives an empty list.
+    """
+    try:
+        files = (spark.read.option("basePath", root.rstrip("/")).schema(LANDED_SCHEMA)
+                 .parquet(all_months_glob(root, subfolder)).inputFiles())
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return []
+        raise
     keys = {m.groups() for f in files if (m := re.search(r"/year=([^/]+)/month=([^/]+)/", f))}
     return sorted(keys)
 

@@ -104,3 +104,9 @@ def test_no_drift_reads_in_one_scan(spark, scratch):
     out = trips.scan_months_with_type_drift(spark, scratch)
     assert "Union" not in out._jdf.queryExecution().optimizedPlan().toString()
     assert out.count() == 2
+
+
+def test_empty_root_reads_as_no_rows(spark, scratch):
+    assert trips.landed_months(spark, scratch) == []
+    out = trips.scan_months_with_type_drift(spark, scratch)
+    assert out.schema == trips.LANDED_SCHEMA and out.count() == 0
