@@ -8,6 +8,7 @@ the window itself built and looked up whole. The lookup compares full windows, s
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -89,15 +90,20 @@ def _hits(words: Column, known: Column, benchmark: BenchmarkWindows) -> Column:
     return F.array_sort(F.concat(*found)) if found else none
 
 
-def with_benchmark_hits(documents: DataFrame, benchmark: BenchmarkWindows, text: str = "text") -> DataFrame:
-    """Add ``__n_words`` and ``__hits`` to every row; all else stays, and no row moves."""
-    return (
-        documents.withColumn("__words", normalised_words(F.col(text)))
-        .withColumn("__known", F.transform("__words", lambda word: word.isin(benchmark.words)))
-        .withColumn("__hits", _hits(F.col("__words"), F.col("__known"), benchmark))
-        .withColumn("__n_words", F.size("__words"))
-        .drop("__words", "__known")
-    )
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once, however often the body and the optimizer repeat it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def benchmark_hits(text: Column, benchmark: BenchmarkWindows) -> Column:
+    """Struct of a text's ``n_words`` and its sorted ``hits`` (start, length, window)."""
+
+    def of_words(words: Column) -> Column:
+        known = F.transform(words, lambda word: word.isin(benchmark.words))
+        hits = _let(known, lambda marks: _hits(words, marks, benchmark))
+        return F.struct(F.size(words).cast("long").alias("n_words"), hits.alias("hits"))
+
+    return _let(normalised_words(text), of_words)
 
 
 def count_hit_words(hits: Column) -> Column:
@@ -114,23 +120,24 @@ def count_hit_words(hits: Column) -> Column:
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """The documents that hold no benchmark window, with all their columns."""
-    marked = with_benchmark_hits(documents, benchmark_windows(benchmark, length))
-    return marked.where(F.size("__hits") == 0).drop("__hits", "__n_words")
+    found = benchmark_hits(F.col("text"), benchmark_windows(benchmark, length))
+    return documents.where(F.size(found["hits"]) == 0)
 
 
 def cut_contaminated_spans(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
     """All documents, with the words of every hit (and what separates them from the next word) cut out."""
-    marked = with_benchmark_hits(documents, benchmark_windows(benchmark, length))
+    found = benchmark_hits(F.col("text"), benchmark_windows(benchmark, length))
     pieces = F.split("text", _RAW_WORD_START)
-    lead = F.when(F.col("text").rlike(f"^{_RAW_SEPARATOR}"), 1).otherwise(0)  # what stands before the first word
-    kept = F.filter(
-        pieces,
-        lambda _, i: ~F.exists(
-            "__hits", lambda hit: (i - lead >= hit["start"]) & (i - lead < hit["start"] + hit["length"])
-        ),
-    )
-    text = F.when(F.size("__hits") > 0, F.array_join(kept, "")).otherwise(F.col("text"))
-    return marked.withColumn("text", text).drop("__hits", "__n_words")
+    lead = F.when(F.substring("text", 1, 1).rlike(_RAW_SEPARATOR), 1).otherwise(0)  # what stands before the first word
+
+    def without(hits: Column) -> Column:
+        def is_hit(i: Column) -> Column:
+            return F.exists(hits, lambda hit: (i >= hit["start"]) & (i < hit["start"] + hit["length"]))
+
+        kept = F.array_join(F.filter(pieces, lambda _, i: ~is_hit(i - lead)), "")
+        return F.when(F.size(hits) > 0, kept).otherwise(F.col("text"))
+
+    return documents.withColumn("text", _let(found["hits"], without))
 
 
 def contamination_report(documents: DataFrame, benchmark: DataFrame, length: int = WINDOW) -> DataFrame:
@@ -140,12 +147,13 @@ def contamination_report(documents: DataFrame, benchmark: DataFrame, length: int
     input, so repeated documents stay separate.
     """
     windows = benchmark_windows(benchmark, length)
-    marked = with_benchmark_hits(documents.select("doc_id", "text"), windows).select(
+    found = benchmark_hits(F.col("text"), windows).alias("found")
+    marked = documents.select("doc_id", F.monotonically_increasing_id().alias("row"), found).select(
         "doc_id",
-        F.monotonically_increasing_id().alias("row"),
-        F.col("__n_words").cast("long").alias("n_words"),
-        count_hit_words(F.col("__hits")).alias("n_hit"),
-        F.explode_outer(F.array_distinct(F.transform("__hits", lambda hit: hit["window"]))).alias("window"),
+        "row",
+        "found.n_words",
+        count_hit_words(F.col("found.hits")).alias("n_hit"),
+        F.explode_outer(F.array_distinct(F.transform("found.hits", lambda hit: hit["window"]))).alias("window"),
     )
     items = F.array_sort(F.collect_set(F.col("item_id").cast("string")))
     return (
