@@ -23,8 +23,10 @@ def labelled_texts(
     max_rows: int,
     key: str = "doc_id",
     text: str = "text",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """At most ``max_rows`` labelled texts outside the held-out fold, as columns ``text`` and ``label``.
+    """At most ``max_rows`` labelled texts outside the held-out fold, as columns ``text`` and ``label``
+    (with the ``keep`` columns of ``documents`` behind them).
 
     The rows are those with the smallest key hashes, so reruns pick the same ones. Only their keys
     are broadcast: ``max_rows`` bounds both the broadcast and what a fit later brings to the driver.
@@ -35,8 +37,8 @@ def labelled_texts(
         .orderBy(F.xxhash64("__key"), "__key")
         .limit(max_rows)
     )
-    texts = documents.select(F.col(key).alias("__key"), F.col(text).alias("text"))
-    return texts.join(F.broadcast(picked), "__key").select("__key", "text", "label")
+    texts = documents.select(F.col(key).alias("__key"), F.col(text).alias("text"), *keep)
+    return texts.join(F.broadcast(picked), "__key").select("__key", "text", "label", *keep)
 
 
 def text_bytes(column: pa.Array) -> Iterator[bytes]:
