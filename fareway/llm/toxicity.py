@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.llm.training import is_held_out, labelled_texts, text_bytes
+from fareway.llm.words import LETTERS_AND_DIGITS, hash_words
 from fareway.sources.tables import read_table
 
 #: Labelled documents a fit reads at most (about 7 KB each on the driver).
@@ -26,41 +27,11 @@ FILTERS = 8
 SIZE = 8
 
 _BEGINNINGS = (4, 5)
-_BLOCK_BYTES = 1_000_000
-_FACTOR = 0x9E3779B97F4A7C15
-#: Each byte as part of a word: letters in lower case, digits and non-ASCII bytes; 0 between words.
-_WORD_BYTE = np.array([b + 32 if 65 <= b <= 90 else b if chr(b).isalnum() or b > 127 else 0 for b in range(256)])
-_BYTE_HASH = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
-_POWERS = np.cumprod(np.full(_BLOCK_BYTES * 2, _FACTOR, dtype=np.uint64))
-_INVERSES = np.cumprod(np.full(_BLOCK_BYTES * 2, pow(_FACTOR, -1, 2**64), dtype=np.uint64))
-
-
-def _hash_words(data: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Start and bucket triple of each word in at most ``2 * _BLOCK_BYTES`` bytes."""
-    letters = _WORD_BYTE[np.frombuffer(data, dtype=np.uint8)]
-    inside = np.concatenate([[False], letters > 0, [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_HASH[letters] * _POWERS[: len(data)])])
-    buckets = []
-    for length in (*_BEGINNINGS, len(data)):
-        value = (sums[np.minimum(ends, starts + length)] - sums[starts]) * _INVERSES[starts]
-        value = (value ^ (value >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9 + 2 * length % 16)
-        buckets.append((value >> np.uint64(64 - 17)).astype(np.int32))
-    return starts, np.stack(buckets, axis=1)
 
 
 def word_buckets(text: bytes) -> np.ndarray:
-    """Bucket triple of each word of one text, block by block; a word longer than a block is cut."""
-    found = []
-    at = 0
-    while at < len(text):
-        stop = at + _BLOCK_BYTES
-        if stop < len(text):
-            stop = text.rfind(b" ", at, stop) + 1 or stop
-        found.append(_hash_words(text[at:stop])[1])
-        at = stop
-    return np.concatenate(found) if found else np.zeros((0, len(_BEGINNINGS) + 1), np.int32)
+    """Embedding rows of each word of a text: of its beginnings and of the whole word."""
+    return (hash_words(text, LETTERS_AND_DIGITS, _BEGINNINGS)[1] % np.uint64(BUCKETS)).astype(np.int32)
 
 
 @dataclass
