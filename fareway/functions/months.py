@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 
 def clean_year(year: Column) -> Column:
     t = F.trim(year)
-    return F.when(t.rlike("^[0-9]{4}$"), t)
+    return F.when(t.rlike(r"^[0-9]{4}\z"), t)
 
 
 def clean_month(month: Column) -> Column:
     t = F.trim(month)
-    ok = t.rlike("^[0-9]{1,2}$") & t.try_cast("int").between(1, 12)
+    ok = t.rlike(r"^[0-9]{1,2}\z") & t.try_cast("int").between(1, 12)
     return F.when(ok, F.lpad(t, 2, "0"))
 
 

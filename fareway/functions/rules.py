@@ -86,9 +86,9 @@ YEAR_MISMATCH_FLAG_SQL = (
 
 
 def rule_count(rule: str) -> Column:
-    """Rows breaking ``rule``; NULL over no rows, like a SQL SUM of a CASE."""
-    return F.sum(F.expr(f"CASE WHEN {rule} THEN 1 ELSE 0 END")).cast("bigint")
+    """Rows breaking ``rule``; 0 over no rows."""
+    return F.count_if(F.expr(rule))
 
 
 def null_count(column: str) -> Column:
-    return F.sum(F.when(F.col(column).isNull(), 1).otherwise(0)).cast("bigint")
+    return F.count_if(F.col(column).isNull())

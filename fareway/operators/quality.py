@@ -15,8 +15,8 @@ FLAGS = ["is_valid_trip", "is_outlier"]
 
 
 def _count_where(cond: Column) -> Column:
-    """Rows where ``cond`` holds, as a SQL SUM of a CASE (NULL over no rows)."""
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+    """Rows where ``cond`` holds; 0 over no rows."""
+    return F.count_if(cond)
 
 
 def breakdown_measures() -> list[Column]:

@@ -199,13 +199,14 @@ def month_load_status(run_log: DataFrame) -> DataFrame:
 def run_duration_stats(run_log: DataFrame) -> DataFrame:
     """Finished runs per (pipeline_name, status) with the range and mean of their durations."""
     secs = F.expr("CAST(CAST(end_time - start_time AS INTERVAL SECOND) AS BIGINT)")
+    exact = F.expr("CAST(CAST(CAST(end_time - start_time AS INTERVAL SECOND) AS DECIMAL(18,6)) AS DOUBLE)")
     return (run_log.where(F.col("end_time").isNotNull())
-            .select("pipeline_name", "status", secs.alias("secs"))
+            .select("pipeline_name", "status", secs.alias("secs"), exact.alias("exact"))
             .groupBy("pipeline_name", "status")
             .agg(F.count(F.lit(1)).alias("runs"),
                  F.min("secs").alias("min_seconds"),
                  F.max("secs").alias("max_seconds"),
-                 F.avg("secs").alias("avg_seconds")))
+                 F.avg("exact").alias("avg_seconds")))
 
 
 def bronze_log_reconciliation(raw: DataFrame, run_log: DataFrame) -> DataFrame:
@@ -242,6 +243,6 @@ def stale_runs_report(events: DataFrame, stale_after_hours: int = STALE_AFTER_HO
     latest = events.select(F.max("event_time")).scalar()
     age = ((latest - F.col("start_time")).cast("interval hour")).cast("bigint")
     return (log.where(F.col("status") == RUNNING)
+            .where(latest - F.col("start_time") > F.make_dt_interval(hours=F.lit(stale_after_hours)))
             .select("run_id", "pipeline_name", "p_year", "p_month", "p_day", "start_time",
-                    age.alias("hours_running"))
-            .where(F.col("hours_running") > stale_after_hours))
+                    age.alias("hours_running")))

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from fareway.operators import dimensions as D
 from fareway.operators.clean import gold_filter
-from fareway.operators.sizing import broadcast_if_small
 from fareway.schemas import GOLD_COLUMNS
 
 
@@ -44,7 +43,7 @@ def add_labels(trips: DataFrame, spark: SparkSession, locations: DataFrame | Non
                           {"rate_description": "rate_description"})
     roles = [(role, {f"{role}_zone", f"{role}_borough"} & set(labels)) for role in ("pickup", "dropoff")]
     if any(wanted for _, wanted in roles):
-        loc = broadcast_if_small(locations)
+        loc = locations
         for role, wanted in roles:
             if wanted:
                 names = {"zone_name": f"{role}_zone", "borough": f"{role}_borough"}

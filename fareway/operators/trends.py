@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from fareway.operators import dimensions as D
 from fareway.operators.clean import gold_filter
-from fareway.operators.sizing import broadcast_if_small
 
 LABEL_DIMENSIONS = ["pickup_borough", "payment_description", "vendor_name", "rate_description"]
 
@@ -60,8 +59,7 @@ def top_pickup_zones(silver: DataFrame, locations: DataFrame, n: int = 10) -> Da
     ranked = top.select(
         F.row_number().over(Window.orderBy(F.desc("trips"), F.asc("pickup_location_id"))).alias("rank"),
         F.col("pickup_location_id").alias("location_id"), "trips")
-    names = broadcast_if_small(locations.select(
-        F.col("location_id").alias("__id"), "zone_name", "borough"))
+    names = locations.select(F.col("location_id").alias("__id"), "zone_name", "borough")
     return (ranked.join(names, ranked["location_id"] == names["__id"], "left")
             .select("rank", "location_id", "zone_name", "borough", "trips"))
 
@@ -98,7 +96,7 @@ def unmatched_codes_report(silver: DataFrame, spark: SparkSession, locations: Da
     """Silver trips per code value (NULL included) that matches no dimension row."""
     codes = _unpivot(silver, CODE_COLUMNS, "code_column", "code_value", "int", [])
     counts = codes.groupBy("code_column", "code_value").agg(F.count(F.lit(1)).alias("trips"))
-    known = broadcast_if_small(known_codes(spark, locations))
+    known = known_codes(spark, locations)
     # A NULL code equals nothing, so the anti join keeps it.
     return counts.join(known, ["code_column", "code_value"], "left_anti")
 

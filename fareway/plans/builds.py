@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.operators import clean, dimensions, star
-from fareway.plans.gold import DIMENSION_COUNTS_SQL, GOLD_TRIPS_WITH_FILE_KEYS_SQL
 from fareway.plans.silver import SILVER_WITH_FILE_KEYS_SQL
 from fareway.schemas import ZONE_CSV_SCHEMA
 from fareway.session import new_work_dir
@@ -118,5 +117,3 @@ def dimension_tables_build(spark: SparkSession, source_dir: str, target: str | N
 # ---------------------------------------------------------------------------
 
 SILVER_TRIPS_BUILD_SQL = SILVER_WITH_FILE_KEYS_SQL
-GOLD_TRIPS_BUILD_SQL = GOLD_TRIPS_WITH_FILE_KEYS_SQL
-DIMENSION_TABLES_BUILD_SQL = DIMENSION_COUNTS_SQL

@@ -84,15 +84,18 @@ def source_candidates(sources: DataFrame) -> DataFrame:
     preference = F.struct(F.when(F.col("http_status") == 200, 0).otherwise(1).alias("p"),
                           F.col("url").alias("u"), fetch.alias("f"))
     best = sources.groupBy("year", "month").agg(F.min(preference).alias("__best"))
-    return best.select("year", "month", F.col("__best.u").alias("url"), F.col("__best.f").alias("fetch_url"))
+    return best.select("year", "month", F.col("__best.u").alias("url"), F.col("__best.f").alias("fetch_url"),
+                       (F.col("__best.p") == 0).alias("available"))
 
 
 def run_loads(ctx: LoadContext, runs: DataFrame, pipeline_name: str, parallelism: int,
-              keys: tuple[str, ...] = (), p_day: str | None = "01", tag: str = "runs") -> DataFrame:
+              keys: tuple[str, ...] = (), p_day: str | None = "01", tag: str = "runs",
+              only_offered: bool = False) -> DataFrame:
     """Start, copy and end one run per row of ``runs`` (keys..., year, month[, p_day]).
 
-    Returns keys, year, month, run_id, start_time, ok, bytes_written, error,
-    attempts and end_time per run.
+    With ``only_offered``, a month that the listing does not offer is logged
+    as failed without trying a copy.  Returns keys, year, month, run_id,
+    start_time, ok, bytes_written, error, attempts and end_time per run.
     """
     spark = ctx.spark
     invocation = runlog.invocation_id(pipeline_name, tag)
@@ -104,17 +107,20 @@ def run_loads(ctx: LoadContext, runs: DataFrame, pipeline_name: str, parallelism
     # fails the job stops here and nothing is copied.
     append_events(starts, ctx.log_dir)
 
-    manifest = starts.join(source_candidates(ctx.sources), ["year", "month"], "left").select(
+    none = F.concat(F.lit("no source file available for "), F.col("year"), F.lit("-"), F.col("month"))
+    tried = F.coalesce(F.col("available"), F.lit(False)) if only_offered else F.lit(True)
+    offered = starts.join(source_candidates(ctx.sources), ["year", "month"], "left").withColumn("tried", tried)
+    manifest = offered.where("tried").select(
         F.col("run_id").alias("copy_key"),
-        F.coalesce(F.col("url"), F.concat(F.lit("no source file listed for "), F.col("year"), F.lit("-"),
-                                          F.col("month"))).alias("url"),
+        F.coalesce(F.col("url"), none).alias("url"),
         F.coalesce(F.col("fetch_url"), F.lit("missing:")).alias("fetch_url"),
         target_path(ctx.target_root, F.col("year"), F.col("month"), F.coalesce(F.col("url"), F.lit("missing")),
                     ctx.subfolder).alias("target"))
     copies = copy_with_retries(spark, manifest, ctx.policy, parallelism, f"{ctx.work_dir}/{tag}/copies")
     outcomes = _save(
-        starts.select(*keys, "year", "month", "run_id", F.col("event_time").alias("start_time"))
-        .join(copies.withColumnRenamed("copy_key", "run_id"), "run_id", "left"),
+        offered.select(*keys, "year", "month", "run_id", "tried", F.col("event_time").alias("start_time"))
+        .join(copies.withColumnRenamed("copy_key", "run_id"), "run_id", "left")
+        .withColumn("error", F.when(F.col("tried"), F.col("error")).otherwise(none)),
         f"{ctx.work_dir}/{tag}/outcomes")
     ends = runlog.end_events(outcomes.select(
         "run_id", "start_time", F.coalesce("finished_at", "start_time").alias("finished_at"),
@@ -174,34 +180,34 @@ def _ordered_loads(ctx: LoadContext, asks: DataFrame, order: list[str], keys: tu
                    pipeline_name: str, parallelism: int, p_day: str | None) -> DataFrame:
     """Load months asked for by an ordered list of asks (keys..., year, month[, p_day]).
 
-    The first ask of a month that is not yet loaded runs the load; if it
-    succeeds, later asks of that month are skipped; if it fails, every later
-    ask of the month tries again.  Returns keys, year, month, action and
-    bytes_written per ask.
+    Each month's asks run in order until one succeeds; later ones are skipped.
+    Asks for a month that the listing does not offer cannot succeed in this
+    job, so they are all logged as failed in one pass.  Returns keys, year,
+    month, action and bytes_written per ask.
     """
     loaded = runlog.loaded_months(ctx.run_log()).withColumn("__loaded", F.lit(True))
-    # The first ask of each month, by a min aggregate: a month asked for by
-    # many requests is folded during partial aggregation, never gathered in
-    # one task.  Valid months number at most 12 per four-digit year, so the
-    # result has a proven bound and is broadcast back.
+    offered = source_candidates(ctx.sources).where("available").select("year", "month", "available")
     order_key = F.struct(*[F.col(c) for c in order])
-    firsts = asks.groupBy("year", "month").agg(F.min(order_key).alias("__first"))
     ranked = _save(
-        asks.join(loaded, ["year", "month"], "left")
-        .join(F.broadcast(firsts), ["year", "month"], "left")
-        .withColumn("__is_first", F.col("__first") == order_key)
-        .drop("__first"),
+        asks.join(loaded, ["year", "month"], "left").join(offered, ["year", "month"], "left")
+        .withColumn("__order", order_key),
         f"{ctx.work_dir}/asks")
-    first = ranked.where(F.col("__loaded").isNull() & F.col("__is_first"))
     cols = [*keys, "year", "month"] + ([] if p_day else ["p_day"])
-    first_out = run_loads(ctx, first.select(*cols), pipeline_name, parallelism, keys, p_day, tag="first")
-    failed_months = first_out.where(~F.col("ok")).select("year", "month").distinct()
-    retry = ranked.where(F.col("__loaded").isNull() & ~F.col("__is_first")).join(
-        failed_months, ["year", "month"], "left_semi")
-    outcomes = first_out
-    if retry.limit(1).count() > 0:
-        outcomes = outcomes.unionByName(
-            run_loads(ctx, retry.select(*cols), pipeline_name, parallelism, keys, p_day, tag="again"))
+    waiting = ranked.where(F.col("__loaded").isNull())
+    outcomes = run_loads(ctx, waiting.where(F.col("available").isNull()).select(*cols), pipeline_name,
+                         parallelism, keys, p_day, tag="unavailable", only_offered=True)
+    waiting, turn = waiting.where("available"), 0
+    while not waiting.isEmpty():
+        # The next ask of each month, by a min aggregate that folds a month
+        # asked for by many requests before the shuffle.
+        following = waiting.groupBy("year", "month").agg(F.min("__order").alias("__order"))
+        now = waiting.join(following, ["year", "month", "__order"], "left_semi")
+        done = run_loads(ctx, now.select(*cols), pipeline_name, parallelism, keys, p_day, tag=f"ask-{turn}")
+        outcomes = outcomes.unionByName(done)
+        failed = done.where(~F.col("ok")).select("year", "month").distinct()
+        waiting = _save(waiting.join(now.select(*keys, "year", "month"), [*keys, "year", "month"], "left_anti")
+                        .join(failed, ["year", "month"], "left_semi"), f"{ctx.work_dir}/waiting-{turn}")
+        turn += 1
     ran = outcomes.select(*keys, "year", "month",
                           F.when(F.col("ok"), "loaded").otherwise("failed").alias("action"),
                           F.when(F.col("ok"), F.col("bytes_written")).otherwise(0).cast("bigint")

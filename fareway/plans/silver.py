@@ -134,10 +134,10 @@ def preview_rows(spark: SparkSession, source_dir: str, layer: str = "silver", n:
     from fareway.plans import gold
 
     if layer == "raw":
-        return take(_raw(spark, source_dir).select(*RAW_TRIP_COLUMNS), n or 5)
+        return take(_raw(spark, source_dir).select(*RAW_TRIP_COLUMNS), 5 if n is None else n)
     if layer == "gold":
-        return take(gold.gold_trips(spark, source_dir), n or 100)
-    return take(silver(spark, source_dir), n or 100)
+        return take(gold.gold_trips(spark, source_dir), 100 if n is None else n)
+    return take(silver(spark, source_dir), 100 if n is None else n)
 
 
 # ---------------------------------------------------------------------------

@@ -80,7 +80,7 @@ def copy_file(source_url: str, target: str, timeout_seconds: float) -> tuple[boo
     made_tmp = False
     try:
         filesystem.create_dir(folder, recursive=True)
-        with urllib.request.urlopen(source_url, timeout=min(timeout_seconds, 300)) as src:
+        with urllib.request.urlopen(source_url, timeout=timeout_seconds) as src:
             made_tmp = True
             with filesystem.open_output_stream(tmp) as out:
                 while True:
@@ -95,7 +95,7 @@ def copy_file(source_url: str, target: str, timeout_seconds: float) -> tuple[boo
         made_tmp = False
         return True, written, None
     except Exception as exc:
-        return False, 0, f"{type(exc).__name__}: {exc}"[:2000]
+        return False, 0, f"{type(exc).__name__}: {exc}"
     finally:
         if made_tmp:
             try:

@@ -53,7 +53,8 @@ def publish_layer_views(spark: SparkSession, trips_root: str, zone_csv: str,
     create_schemas(spark, schema_location)
     glob = _path_literal(all_months_glob(trips_root, subfolder))
     select = ",\n  ".join(silver_select_list())
-    spark.sql(f"CREATE OR REPLACE VIEW silver.vw_trips AS SELECT\n  {select}\nFROM parquet.`{glob}`")
+    spark.sql(f"CREATE OR REPLACE VIEW silver.vw_trips AS SELECT\n  {select}\nFROM parquet.`{glob}` "
+              "WITH (mergeSchema = 'true')")  # the columns of all months, not of whichever file comes first
 
     spark.sql("CREATE OR REPLACE VIEW gold.dim_vendor AS "
               + _values_view_sql(D.VENDORS, ["vendor_id", "vendor_name", "vendor_code"]))

@@ -9,6 +9,10 @@ from fareway.sources.trips import DEFAULT_SUBFOLDER, LANDED_SCHEMA, all_months_g
 
 MAX_FILES_PER_TRIGGER = 64
 
+# The file source skips files much older than the newest it has seen (7 days by
+# default); a late month must be read however old its file is.
+MAX_FILE_AGE = "36500d"
+
 
 def landed_trips_stream(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUBFOLDER,
                         max_files_per_trigger: int = MAX_FILES_PER_TRIGGER) -> DataFrame:
@@ -21,6 +25,7 @@ def landed_trips_stream(spark: SparkSession, root: str, subfolder: str = DEFAULT
     return (spark.readStream.schema(LANDED_SCHEMA)
             .option("basePath", root.rstrip("/"))
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(all_months_glob(root, subfolder)))
 
 
@@ -29,4 +34,5 @@ def run_events_stream(spark: SparkSession, folder: str,
     """Run-log event files arriving in ``folder`` as a stream."""
     return (spark.readStream.schema(RUN_EVENT_SCHEMA)
             .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFileAge", MAX_FILE_AGE)
             .parquet(folder))

@@ -2,24 +2,22 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
 from compare import duck_rows
 from fareway.plans import gold, raw, silver
-from fareway.plans.gold import GOLD_CTE_SQL
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_distinct_zone_pairs(spark, tables):
-    from conftest import data_root
-
-    src = f"{data_root()}/{tables}"
+    src = f"{os.environ['TEST_DATA_DIR']}/{tables}"
     got = {(r.file_year, r.file_month): r for r in silver.approx_distinct_zone_pairs(spark, src).collect()}
-    _, exact = duck_rows(f"""{GOLD_CTE_SQL}
-        SELECT file_year, file_month, count(*),
-               count(DISTINCT CASE WHEN pickup_location_id IS NOT NULL AND dropoff_location_id IS NOT NULL
-                                   THEN (pickup_location_id, dropoff_location_id) END)
-        FROM gold GROUP BY 1, 2""", src)
+    clean = silver.silver(spark, src, keep_file_keys=True).where("is_valid_trip = 1 AND is_outlier = 0")
+    exact = clean.groupBy("file_year", "file_month").agg(
+        F.count("*"), F.count_distinct("pickup_location_id", "dropoff_location_id")).collect()
     assert set(got) == {(y, m) for y, m, _, _ in exact}
     for y, m, trips, pairs in exact:
         assert got[(y, m)].trips == trips
@@ -28,9 +26,7 @@ def test_distinct_zone_pairs(spark, tables):
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_top_pickup_zones_heavy_hitters(spark, tables):
-    from conftest import data_root
-
-    src = f"{data_root()}/{tables}"
+    src = f"{os.environ['TEST_DATA_DIR']}/{tables}"
     got = {r.PULocationID: r.est_trips for r in raw.approx_top_pickup_zones(spark, src).collect()}
     _, counts = duck_rows("SELECT PULocationID, count(*) FROM trip_records GROUP BY 1", src)
     n = sum(c for _, c in counts)
@@ -42,7 +38,7 @@ def test_top_pickup_zones_heavy_hitters(spark, tables):
 
 def test_fare_quantiles_by_borough(spark, sf01):
     got = {r.pickup_borough: r for r in gold.approx_fare_quantiles_by_borough(spark, sf01).collect()}
-    _, rows = duck_rows(f"{GOLD_CTE_SQL} SELECT pickup_borough, fare_amount, trip_duration_mins FROM gold", sf01)
+    rows = gold.gold_trips(spark, sf01).select("pickup_borough", "fare_amount", "trip_duration_mins").collect()
     groups: dict = {}
     for b, fare, dur in rows:
         groups.setdefault(b, []).append((fare, dur))

@@ -56,8 +56,13 @@ def test_views_see_late_months_and_can_be_replaced(spark, scratch):
     trips_df(spark, [trip(), trip()]).drop("file_year", "file_month").write.parquet(
         trips.month_folder(root, "2024", "02"))
     assert spark.table("silver.vw_trips").count() == 3
+    # An earlier month without the fee column, landed after the view was made.
+    trips_df(spark, [trip()]).drop("file_year", "file_month", "Airport_fee").write.parquet(
+        trips.month_folder(root, "2023", "12"))
+    fees = [r.airport_fee for r in spark.table("silver.vw_trips").collect()]
+    assert len(fees) == 4 and set(map(float, fees)) == {0.0}
     again = views.publish_layer_views(spark, root, csv, schema_location=os.path.join(scratch, "cat"))
-    assert {r.view_name: r.row_count for r in again.collect()}["vw_trips"] == 3
+    assert {r.view_name: r.row_count for r in again.collect()}["vw_trips"] == 4
 
 
 def test_command_line_lists_and_runs_jobs(spark, sf001, capsys):

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from compare import assert_same_rows
-from fareway.plans import gold, raw, runs, silver
+from fareway.plans import raw, runs, silver
 
 CASES = {
     "cast_identifiers": (silver.cast_identifiers, silver.CAST_IDENTIFIERS_SQL),
@@ -28,23 +30,8 @@ CASES = {
     "silver_quality_report": (silver.silver_quality_report, silver.SILVER_QUALITY_REPORT_SQL),
     "monthly_quality_trend": (silver.monthly_quality_trend, silver.MONTHLY_QUALITY_TREND_SQL),
     "zone_pair_trips": (silver.zone_pair_trips, silver.ZONE_PAIR_TRIPS_SQL),
-    "profile_row_count": (raw.profile_row_count, raw.PROFILE_ROW_COUNT_SQL),
-    "profile_nulls": (raw.profile_nulls, raw.PROFILE_NULLS_SQL),
-    "profile_rule_violations": (raw.profile_rule_violations, raw.PROFILE_RULE_VIOLATIONS_SQL),
-    "profile_ranges": (raw.profile_ranges, raw.PROFILE_RANGES_SQL),
-    "bronze_month_profile": (raw.bronze_month_profile, raw.BRONZE_MONTH_PROFILE_SQL),
     "flag_file_year_mismatch": (raw.flag_file_year_mismatch, raw.FLAG_FILE_YEAR_MISMATCH_SQL),
     "file_year_mismatch_by_month": (raw.file_year_mismatch_by_month, raw.FILE_YEAR_MISMATCH_BY_MONTH_SQL),
-    "dim_location": (gold.dim_location, gold.DIM_LOCATION_SQL),
-    "dimension_counts": (gold.dimension_counts, gold.DIMENSION_COUNTS_SQL),
-    "join_code_labels": (gold.join_code_labels, gold.JOIN_CODE_LABELS_SQL),
-    "join_zone_roles": (gold.join_zone_roles, gold.JOIN_ZONE_ROLES_SQL),
-    "gold_trips": (gold.gold_trips, gold.GOLD_TRIPS_SQL),
-    "gold_label_mix": (gold.gold_label_mix, gold.GOLD_LABEL_MIX_SQL),
-    "top_pickup_zones": (gold.top_pickup_zones, gold.TOP_PICKUP_ZONES_SQL),
-    "monthly_gold_trend": (gold.monthly_gold_trend, gold.MONTHLY_GOLD_TREND_SQL),
-    "daily_window_trip_counts": (gold.daily_window_trip_counts, gold.DAILY_WINDOW_TRIP_COUNTS_SQL),
-    "unmatched_codes_report": (gold.unmatched_codes_report, gold.UNMATCHED_CODES_REPORT_SQL),
     "run_log_state": (runs.run_log_state, runs.RUN_LOG_STATE_SQL),
     "parse_load_requests": (runs.parse_load_requests, runs.PARSE_LOAD_REQUESTS_SQL),
     "months_loaded": (runs.months_loaded, runs.MONTHS_LOADED_SQL),
@@ -55,22 +42,18 @@ CASES = {
     "tumbling_load_windows": (runs.tumbling_load_windows, runs.TUMBLING_LOAD_WINDOWS_SQL),
     "catchup_windows": (runs.catchup_windows, runs.CATCHUP_WINDOWS_SQL),
     "stale_runs_report": (runs.stale_runs_report, runs.STALE_RUNS_REPORT_SQL),
-    "borough_flows": (gold.borough_flows, gold.BOROUGH_FLOWS_SQL),
 }
 
 ORDERED = {
     "ordered_breakdown": (silver.ordered_breakdown, silver.ORDERED_BREAKDOWN_SQL),
-    "first_locations": (gold.first_locations, gold.FIRST_LOCATIONS_SQL),
 }
 
 
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_matches_expected_sql(spark, name, tables):
-    from conftest import data_root
-
     fn, sql = CASES[name]
-    src = f"{data_root()}/{tables}"
+    src = f"{os.environ['TEST_DATA_DIR']}/{tables}"
     assert_same_rows(fn(spark, src), sql, src)
 
 

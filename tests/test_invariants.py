@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+import os
+
 import pytest
 
 from builders import trip, trips_df
@@ -14,9 +16,7 @@ from fareway.plans import gold, raw, silver
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def src(request):
-    from conftest import data_root
-
-    return f"{data_root()}/{request.param}"
+    return f"{os.environ['TEST_DATA_DIR']}/{request.param}"
 
 
 def test_row_counts_are_kept(spark, src):
