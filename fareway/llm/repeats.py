@@ -162,8 +162,10 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             words, borders = hash_texts(texts, NOT_SPACE)
             starts = possible_repeats(words, borders, _numbers(rows.column(2), borders))
             text = np.searchsorted(borders, starts, side="right") - 1
+            has_key = rows.column(0).is_valid().to_numpy(zero_copy_only=False)[text]
+            starts, text = starts[has_key], text[has_key]
             names = [name[starts].view(np.int64) for name in window_names(words)]
-            yield [*names, rows.column(0).to_numpy()[text], starts - borders[text]]
+            yield [*names, rows.column(0).fill_null(0).to_numpy()[text], starts - borders[text]]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, rows in _blocks(batches):
@@ -190,8 +192,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     twice = found.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
     repeated = found.join(twice, "name").groupBy("doc").agg(F.collect_set("low").alias("repeated"))
     marked = source.join(repeated, "doc", "left")
-    compared = marked.where("doc is not null and text is not null")
-    compared = compared.mapInArrow(_in_batches(windows, "first", "second", "doc", "start"), "first long, second long, doc long, start long")
+    compared = marked.mapInArrow(_in_batches(windows, "first", "second", "doc", "start"), "first long, second long, doc long, start long")
     earliest = (
         compared.groupBy("first", "second")
         .agg(F.min(F.struct("doc", "start")).alias("at"))

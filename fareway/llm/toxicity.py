@@ -48,9 +48,9 @@ class ToxicityModel:
         best = np.full(len(self.bias), -np.inf, dtype=np.float32)
         where = np.zeros(len(self.bias), dtype=np.int64)
         pad = max(WIDTHS) - 1
-        for first in range(0, max(len(words), 1), 50_000):
+        for first in range(0, max(len(words), 1), 50_000):  # an empty text is one word of zeros
             part = words[first : first + 50_000 + pad]
-            vectors = np.zeros((len(part) + pad, SIZE), dtype=np.float32)
+            vectors = np.zeros((max(len(part), 1) + pad, SIZE), dtype=np.float32)
             vectors[: len(part)] = self.embeddings[part].sum(axis=1)
             n = len(part) or 1
             for i, bank in enumerate(self.filters):
