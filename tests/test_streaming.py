@@ -93,3 +93,16 @@ def test_run_log_stream_matches_batch_fold(spark, scratch):
     got = jobs.read_run_log_state(spark, target)
     want = run_log_state(spark.createDataFrame(rows, RUN_EVENT_SCHEMA))
     assert normalized(got.collect()) == normalized(want.collect())
+
+
+def test_file_much_older_than_the_newest_is_still_read(spark, scratch):
+    root, target, ckpt = (os.path.join(scratch, p) for p in ("landed", "silver", "ckpt"))
+    _land(spark, root, "2024", "03", _month_rows("2024", "03", 5))
+    jobs.incremental_silver(spark, root, target, ckpt)
+    _land(spark, root, "2024", "02", _month_rows("2024", "02", 4))
+    folder = month_folder(root, "2024", "02")
+    month_ago = dt.datetime.now().timestamp() - 30 * 86400
+    for name in os.listdir(folder):
+        os.utime(os.path.join(folder, name), (month_ago, month_ago))
+    jobs.incremental_silver(spark, root, target, ckpt)
+    assert spark.read.parquet(target).count() == 9
