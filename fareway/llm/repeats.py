@@ -2,8 +2,8 @@
 
 Every text is rewritten round by round: first runs of one word, then pairs of neighbouring symbols get a
 new name, chosen by the symbols alone. Names are hashes of what they stand for, so all tasks give equal
-text equal names without asking each other, and equal passages share their inner symbols. A window whose
-inner symbols all occur twice in the corpus may repeat; only such windows are compared with each other.
+text equal names without asking each other, and equal passages share their inner symbols. A window that
+shows a symbol found once in the corpus can't repeat; only the other windows are compared with each other.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from fareway.sources.tables import read_table
 
 WINDOW = 20
 ROUNDS = 5
+PASSAGE = 16
 _FAR = 1 << 40
 _LEVELS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64)
 _HALF = np.uint64(1 << 63)
@@ -62,35 +63,36 @@ def high_symbols(
     return names[shown], low[shown], high[shown]
 
 
-def window_names(words: np.ndarray, window: int = WINDOW) -> tuple[np.ndarray, np.ndarray]:
-    """Two independent 64-bit names of every window of consecutive words."""
-    count = max(len(words) - window + 1, 0)
+def span_names(words: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two independent names, of 64 and of 32 bits, of the word sequences [start, stop)."""
     up, down = powers(len(words) + 1)
     named = []
     for values in (words, mix(words ^ _SECOND)):
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values * up[:-1])])
-        named.append(mix((sums[window:] - sums[: len(sums) - window]) * down[:count]) if count else words[:0])
-    return named[0], named[1]
-
-
-def possible_repeats(
-    words: np.ndarray, borders: np.ndarray, repeated: np.ndarray, window: int = WINDOW
-) -> np.ndarray:
-    """Starts of the windows that show no symbol but ``repeated`` ones (given by their ``low`` words)."""
-    if len(words) < window:
-        return np.zeros(0, np.int64)
-    _, low, high = high_symbols(words, borders, window)
-    known = np.zeros(len(words), dtype=bool)
-    known[repeated] = True
-    single = ~known[low]
-    change = np.bincount(np.maximum(high[single] - window, 0), minlength=len(words) + 1)
-    change = change - np.bincount(low[single] + 1, minlength=len(words) + 1)
-    free = change.cumsum()[: len(words)] == 0
+        named.append(mix((sums[stops] - sums[starts]) * down[starts]))
+    return named[0], named[1] >> np.uint64(32)
+
+
+def possible_repeats(borders: np.ndarray, low: np.ndarray, high: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """Starts of the windows that show none of the symbols decided by the words [low, high)."""
+    size = borders[-1]
+    change = np.bincount(np.maximum(high - window, 0), minlength=size + 1)
+    change = change - np.bincount(low + 1, minlength=size + 1)
+    free = change.cumsum()[:size] == 0
     for back in range(1, window):  # a window ends with its text
         free[np.maximum(borders[1:] - back, borders[:-1])[np.diff(borders) > 0]] = False
     return np.flatnonzero(free)
 
 
+def passages(words: np.ndarray, starts: np.ndarray, window: int = WINDOW) -> np.ndarray:
+    """Which of the window ``starts`` begin a passage: after a gap, and at windows that their own name picks.
+
+    Equal stretches of text are cut at equal places, about every ``PASSAGE`` windows.
+    """
+    picked = span_names(words, starts, starts + window)[0] < np.uint64(2**64 // PASSAGE)
+    return picked | (np.diff(starts, prepend=-2) > 1)
+
+
 def covered(starts: np.ndarray, size: int, window: int = WINDOW) -> np.ndarray:
     """Which of ``size`` words lie in a window that begins at one of ``starts``."""
     change = np.zeros(size + 1, dtype=np.int64)
@@ -120,6 +122,14 @@ def _numbers(column: pa.Array, borders: np.ndarray) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False) + np.repeat(borders[:-1], lengths)
 
 
+def _candidates(column: pa.Array, borders: np.ndarray) -> np.ndarray:
+    """``possible_repeats`` of texts whose unique symbols are given as lists of ``low * (WINDOW + 1) + length``."""
+    lengths = column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+    low, length = np.divmod(column.flatten().to_numpy(zero_copy_only=False), WINDOW + 1)
+    low = low + np.repeat(borders[:-1], lengths)
+    return possible_repeats(borders, low, low + length)
+
+
 def _in_batches(make: Callable, *names: str) -> Callable:
     """Let ``make`` yield a few columns per text and send them on in batches of at least 200,000 rows."""
 
@@ -145,61 +155,83 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     numbers; a row without a key is compared with none and keeps all its words, and rows that repeat a
     key count as one document. A null text has no words.
 
-    Symbols and windows are counted with partial sums, so a passage in a third of all documents is no
-    hot spot; texts are shuffled by key only.
+    Windows that may repeat are first compared in passages. Only the first of equal passages is compared
+    window by window: whatever a later one holds starts earlier. All counts use partial sums, so text
+    that stands in a third of all documents is no hot spot; texts are shuffled once, by key.
     """
     source = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for texts, rows in _blocks(batches):
             words, borders = hash_texts(texts, NOT_SPACE)
-            names, low, _ = high_symbols(words, borders)
+            names, low, high = high_symbols(words, borders)
             text = np.searchsorted(borders, low, side="right") - 1
-            yield [names.view(np.int64), rows.column(0).to_numpy()[text], low - borders[text]]
+            place = (low - borders[text]) * (WINDOW + 1) + high - low
+            yield [names.view(np.int64), rows.column(0).to_numpy()[text], place]
+
+    def compared(rows: pa.RecordBatch, words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Starts of the windows to compare, and which of them begin a passage."""
+        starts = _candidates(rows.column(2), borders)
+        text = np.searchsorted(borders, starts, side="right") - 1
+        starts = starts[rows.column(0).is_valid().to_numpy(zero_copy_only=False)[text]]
+        return starts, passages(words, starts)
+
+    def named(rows: pa.RecordBatch, words: np.ndarray, borders: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
+        text = np.searchsorted(borders, starts, side="right") - 1
+        names = [name.view(np.int64) for name in span_names(words, starts, stops)]
+        return [*names, rows.column(0).fill_null(0).to_numpy()[text], starts - borders[text]]
+
+    def long_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+        for texts, rows in _blocks(batches):
+            words, borders = hash_texts(texts, NOT_SPACE)
+            starts, begins = compared(rows, words, borders)
+            ends = np.append(begins[1:], True)[: len(starts)]
+            yield named(rows, words, borders, starts[begins], starts[ends] + WINDOW)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for texts, rows in _blocks(batches):
             words, borders = hash_texts(texts, NOT_SPACE)
-            starts = possible_repeats(words, borders, _numbers(rows.column(2), borders))
-            text = np.searchsorted(borders, starts, side="right") - 1
-            has_key = rows.column(0).is_valid().to_numpy(zero_copy_only=False)[text]
-            starts, text = starts[has_key], text[has_key]
-            names = [name[starts].view(np.int64) for name in window_names(words)]
-            yield [*names, rows.column(0).fill_null(0).to_numpy()[text], starts - borders[text]]
+            starts, begins = compared(rows, words, borders)
+            new = np.zeros(len(words) + 1, dtype=bool)
+            new[_numbers(rows.column(3), borders)] = True
+            starts = starts[new[starts[begins]][begins.cumsum() - 1]]
+            yield named(rows, words, borders, starts, starts + WINDOW)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, rows in _blocks(batches):
-            words, borders = hash_texts(texts, NOT_SPACE)
-            starts = possible_repeats(words, borders, _numbers(rows.column(2), borders))
-            gone = np.zeros(len(words) + 1, dtype=bool)
-            gone[starts] = True
+            tokens = [text.split() for text in texts]
+            borders = np.cumsum([0] + [len(t) for t in tokens])
+            gone = np.zeros(borders[-1] + 1, dtype=bool)
+            gone[_candidates(rows.column(2), borders)] = True
             gone[_numbers(rows.column(3), borders)] = False
-            gone = covered(np.flatnonzero(gone), len(words))
+            gone = covered(np.flatnonzero(gone), borders[-1])
             kept, removed = [], []
-            for i, text in enumerate(texts):
+            for i, words in enumerate(tokens):
                 away = gone[borders[i] : borders[i + 1]] & rows.column(0)[i].is_valid
-                tokens = text.split()
                 if away.any():
-                    tokens = [token for token, out in zip(tokens, away.tolist()) if not out]
-                kept.append(b" ".join(tokens))
+                    words = [word for word, out in zip(words, away.tolist()) if not out]
+                kept.append(b" ".join(words))
                 removed.append(int(away.sum()))
             counts = [pa.array(np.diff(borders)), pa.array(removed, pa.int64())]
             texts = pa.array(kept, pa.binary()).cast(pa.string())
             yield pa.RecordBatch.from_arrays([rows.column(0), *counts, texts], ["doc", "n_words", "n_removed", "kept_text"])
 
+    def earliest(spans: DataFrame, name: str) -> DataFrame:
+        """Per document, where the first of equal spans start."""
+        first = spans.groupBy("first", "second").agg(F.min(F.struct("doc", "start")).alias("at"))
+        return first.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.start").alias(name))
+
     known = source.where("doc is not null and text is not null")
-    found = known.mapInArrow(_in_batches(symbols, "name", "doc", "low"), "name long, doc long, low long")
-    twice = found.groupBy("name").agg(F.count("*").alias("n")).where("n > 1").select("name")
-    repeated = found.join(twice, "name").groupBy("doc").agg(F.collect_set("low").alias("repeated"))
-    marked = source.join(repeated, "doc", "left")
-    compared = marked.mapInArrow(_in_batches(windows, "first", "second", "doc", "start"), "first long, second long, doc long, start long")
-    earliest = (
-        compared.groupBy("first", "second")
-        .agg(F.min(F.struct("doc", "start")).alias("at"))
-        .groupBy(F.col("at.doc").alias("doc"))
-        .agg(F.collect_list("at.start").alias("earliest"))
-    )
-    kept = marked.join(earliest, "doc", "left")
+    found = known.mapInArrow(_in_batches(symbols, "name", "doc", "place"), "name long, doc long, place long")
+    once = found.groupBy("name").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("place").alias("place"))
+    unique = once.where("n = 1").groupBy("doc").agg(F.collect_list("place").alias("unique"))
+    shared_keys = known.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")  # places there are ambiguous
+    marked = source.join(unique.join(shared_keys, "doc", "left_anti"), "doc", "left")
+    span = "first long, second long, doc long, start long"
+    passage = marked.mapInArrow(_in_batches(long_spans, "first", "second", "doc", "start"), span)
+    renewed = marked.join(earliest(passage, "new"), "doc", "left")
+    window = renewed.mapInArrow(_in_batches(windows, "first", "second", "doc", "start"), span)
+    kept = marked.join(earliest(window, "earliest"), "doc", "left")
     return kept.mapInArrow(cut, "doc long, n_words long, n_removed long, kept_text string").withColumnRenamed("doc", key)
 
 
