@@ -51,13 +51,17 @@ class ToxicityModel:
         for first in range(0, max(len(words), 1), 50_000):  # an empty text is one word of zeros
             part = words[first : first + 50_000 + pad]
             vectors = np.zeros((max(len(part), 1) + pad, SIZE), dtype=np.float32)
-            vectors[: len(part)] = self.embeddings[part].sum(axis=1)
+            for rows in np.ascontiguousarray(part.T, dtype=np.int64):
+                vectors[: len(part)] += self.embeddings.take(rows, axis=0)
             n = len(part) or 1
             for i, bank in enumerate(self.filters):
-                value = sum(vectors[k : k + n] @ bank[k] for k in range(len(bank)))
-                at = value.argmax(axis=0)
+                taps = bank.transpose(0, 2, 1) @ vectors.T  # one row a filter, so that maxima run along memory
+                value = taps[0, :, :n]
+                for k in range(1, len(bank)):
+                    value = value + taps[k, :, k : k + n]
+                at = value.argmax(axis=1)
                 own = slice(i * FILTERS, (i + 1) * FILTERS)
-                top = value[at, np.arange(FILTERS)]
+                top = value[np.arange(FILTERS), at]
                 where[own] = np.where(top > best[own], at + first, where[own])
                 best[own] = np.maximum(best[own], top)
         return best, where
@@ -90,33 +94,35 @@ def fit_network(
         order = random.permutation(len(texts))
         for first in range(0, len(order), batch):
             slopes = [None, *(np.zeros_like(p) for p in parts[1:])]
-            touched, pushes, shift = [], [], 0.0
-            for i in order[first : first + batch]:
-                best, where = model.pooled(texts[i])
-                active = np.maximum(best + model.bias, 0)
-                error = 1 / (1 + np.exp(-(active @ model.output + model.intercept))) - labels[i]
-                shift += error
-                slopes[-1] += error * active
-                back = error * model.output * (active > 0)
-                slopes[-2] += back
-                for f in np.flatnonzero(back):
-                    bank, column = divmod(f, FILTERS)
-                    for k in range(WIDTHS[bank]):
-                        if where[f] + k < len(texts[i]):
-                            word = texts[i][where[f] + k]
-                            slopes[1 + bank][k, :, column] += back[f] * model.embeddings[word].sum(axis=0)
-                            touched.append(word)
-                            pushes.append(back[f] * model.filters[bank][k, :, column])
+            some = [texts[i] for i in order[first : first + batch]]
+            best, where = (np.array(x) for x in zip(*map(model.pooled, some)))
+            active = np.maximum(best + model.bias, 0)
+            error = 1 / (1 + np.exp(-(active @ model.output + model.intercept))) - labels[order[first : first + batch]]
+            slopes[-1] += error @ active
+            back = (error[:, None] * model.output * (active > 0)).astype(np.float32)
+            slopes[-2] += back.sum(axis=0)
+            touched, pushes = [], []
+            for bank, width in enumerate(WIDTHS):
+                own = slice(bank * FILTERS, (bank + 1) * FILTERS)
+                for k in range(width):
+                    at = where[:, own] + k
+                    text, column = np.nonzero((back[:, own] != 0) & (at < np.array([[len(t)] for t in some])))
+                    if len(text):
+                        words = np.array([some[t][i] for t, i in zip(text, at[text, column])])
+                        push = back[text, column + own.start][:, None]
+                        np.add.at(slopes[1 + bank][k].T, column, push * model.embeddings[words].sum(axis=1))
+                        touched.append(words)
+                        pushes.append(push * model.filters[bank][k].T[column])
             if touched:
                 rows, at = np.unique(np.concatenate(touched), return_inverse=True)
                 push = np.zeros((len(rows), SIZE), np.float32)
-                np.add.at(push, at, np.repeat(np.array(pushes), len(_BEGINNINGS) + 1, axis=0))
+                np.add.at(push, at.ravel(), np.repeat(np.concatenate(pushes), len(_BEGINNINGS) + 1, axis=0))
                 seen[0][rows] += push**2
                 model.embeddings[rows] -= rate * push / np.sqrt(seen[0][rows])
             for part, total, slope in zip(parts[1:], seen[1:], slopes[1:]):
                 total += slope**2
                 part -= rate * slope / np.sqrt(total)
-            model.intercept -= rate * shift / batch
+            model.intercept -= rate * error.sum() / batch
     return model
 
 
