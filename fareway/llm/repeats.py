@@ -12,9 +12,11 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.training import text_bytes
 from fareway.llm.words import NOT_SPACE, hash_texts, mix, powers
 from fareway.sources.tables import read_table
 
@@ -101,12 +103,20 @@ def covered(starts: np.ndarray, size: int, window: int = WINDOW) -> np.ndarray:
     return change.cumsum()[:size] > 0
 
 
-def _blocks(batches: Iterator[pa.RecordBatch], size: int = 1_000_000) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
+def _compressed(column: pa.Array) -> pa.Array:
+    pack = zstandard.ZstdCompressor().compress
+    return pa.array([pack(text) for text in text_bytes(column)], type=pa.binary())
+
+
+def _blocks(
+    batches: Iterator[pa.RecordBatch], size: int = 1_000_000, compressed: bool = True
+) -> Iterator[tuple[list[bytes], pa.RecordBatch]]:
     """Rows whose texts (second column) hold about ``size`` bytes together, or one longer text."""
+    unpack = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         texts, first, held = [], 0, 0
-        for row, value in enumerate(batch.column(1)):
-            text = value.as_py() or b""
+        for row, text in enumerate(text_bytes(batch.column(1))):
+            text = unpack(text) if compressed else text
             if texts and held + len(text) > size:
                 yield texts, batch.slice(first, row - first)
                 texts, first, held = [], row, 0
@@ -157,12 +167,12 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Windows that may repeat are first compared in passages. Only the first of equal passages is compared
     window by window: whatever a later one holds starts earlier. All counts use partial sums, so text
-    that stands in a third of all documents is no hot spot; texts are shuffled once, by key.
+    that stands in a third of all documents is no hot spot; texts are shuffled once, by key and compressed.
     """
     source = documents.select(F.col(key).cast("long").alias("doc"), F.col(text).cast("binary").alias("text"))
 
     def symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
-        for texts, rows in _blocks(batches):
+        for texts, rows in _blocks(batches, compressed=False):
             words, borders = hash_texts(texts, NOT_SPACE)
             names, low, high = high_symbols(words, borders)
             text = np.searchsorted(borders, low, side="right") - 1
@@ -179,7 +189,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     def named(rows: pa.RecordBatch, words: np.ndarray, borders: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> list[np.ndarray]:
         text = np.searchsorted(borders, starts, side="right") - 1
         names = [name.view(np.int64) for name in span_names(words, starts, stops)]
-        return [*names, rows.column(0).fill_null(0).to_numpy()[text], starts - borders[text]]
+        return [*names, rows.column(0).fill_null(0).to_numpy()[text], (starts - borders[text]).astype(np.int32)]
 
     def long_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
         for texts, rows in _blocks(batches):
@@ -226,8 +236,9 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     once = found.groupBy("name").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("place").alias("place"))
     unique = once.where("n = 1").groupBy("doc").agg(F.collect_list("place").alias("unique"))
     shared_keys = known.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")  # places there are ambiguous
-    marked = source.join(unique.join(shared_keys, "doc", "left_anti"), "doc", "left")
-    span = "first long, second long, doc long, start long"
+    packed = source.select("doc", F.arrow_udf(_compressed, "binary")("text").alias("text"))
+    marked = packed.join(unique.join(shared_keys, "doc", "left_anti"), "doc", "left")
+    span = "first long, second long, doc long, start int"
     passage = marked.mapInArrow(_in_batches(long_spans, "first", "second", "doc", "start"), span)
     renewed = marked.join(earliest(passage, "new"), "doc", "left")
     window = renewed.mapInArrow(_in_batches(windows, "first", "second", "doc", "start"), span)
