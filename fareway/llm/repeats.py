@@ -104,7 +104,7 @@ def covered(starts: np.ndarray, size: int, window: int = WINDOW) -> np.ndarray:
 
 
 def _compressed(column: pa.Array) -> pa.Array:
-    pack = zstandard.ZstdCompressor().compress
+    pack = zstandard.ZstdCompressor(level=6).compress
     return pa.array([pack(text) for text in text_bytes(column)], type=pa.binary())
 
 
@@ -177,7 +177,10 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             names, low, high = high_symbols(words, borders)
             text = np.searchsorted(borders, low, side="right") - 1
             place = (low - borders[text]) * (WINDOW + 1) + high - low
-            yield [names.view(np.int64), rows.column(0).to_numpy()[text], place]
+            fits = place < 2**31  # without a symbol, as after 100 million words of a text, its windows are compared
+            # 48 bits are enough: two symbols of one name only let more windows be compared
+            names, place = names[fits] >> np.uint64(16), place[fits].astype(np.int32)
+            yield [names.view(np.int64), rows.column(0).to_numpy()[text[fits]], place]
 
     def compared(rows: pa.RecordBatch, words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the windows to compare, and which of them begin a passage."""
@@ -232,7 +235,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
         return first.groupBy(F.col("at.doc").alias("doc")).agg(F.collect_list("at.start").alias(name))
 
     known = source.where("doc is not null and text is not null")
-    found = known.mapInArrow(_in_batches(symbols, "name", "doc", "place"), "name long, doc long, place long")
+    found = known.mapInArrow(_in_batches(symbols, "name", "doc", "place"), "name long, doc long, place int")
     once = found.groupBy("name").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("place").alias("place"))
     unique = once.where("n = 1").groupBy("doc").agg(F.collect_list("place").alias("unique"))
     shared_keys = known.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")  # places there are ambiguous
