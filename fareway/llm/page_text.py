@@ -20,20 +20,30 @@ from pyspark.sql import functions as F
 
 from fareway.sources.tables import read_table
 
-#: Elements without page text.
+#: Elements without page text. A formula's annotations repeat it in another notation and are never shown.
 SKIPPED = frozenset(
-    "head script style noscript template svg math iframe object canvas audio video select button textarea datalist".split()
+    "head title script style noscript template svg iframe object canvas audio video select button textarea datalist "
+    "annotation annotation-xml".split()
 )
+#: Elements that can stand in a head; any other one ends it, as pages may leave out its end tag.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
+#: The parts of a formula that hold its text; a space parts them, so that the numbers of a fraction stay two.
+_FORMULA_TEXT = frozenset("mi mn mo ms mtext".split())
 #: Elements that run within a line; all others end a block.
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong "
-    "sub sup time tt u var wbr".split()
+    "sub sup time tt u var wbr "
+    "math maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover mpadded mphantom mprescripts mroot mrow ms "
+    "mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover none semantics annotation "
+    "annotation-xml".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSES_PARAGRAPH = frozenset(
     "address article aside blockquote details div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main "
     "nav ol p pre section table ul".split()
 )
+#: What can't stand in a skipped element whose end tag is missing, and so shows that it is over.
+_CLOSES_SKIPPED = _CLOSES_PARAGRAPH | frozenset("body br button dd dt li select td th tr".split())
 _SPACE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
 
@@ -48,10 +58,15 @@ class Block:
 
 
 class _Blocks(HTMLParser):
-    def __init__(self) -> None:
+    """Cuts a page into blocks. ``endless`` numbers the skipped elements known to have no end tag."""
+
+    def __init__(self, endless: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
+        self.endless = endless
         self.open: list[tuple[str, frozenset[str]]] = []
-        self.skipping = 0
+        self.skipped: list[tuple[str, int]] = []  # the open skipped elements and their numbers
+        self.unended: set[int] = set()
+        self.count = 0
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
@@ -66,6 +81,13 @@ class _Blocks(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
+        if tag in _CLOSES_SKIPPED:
+            for name in [name for name, number in self.skipped if number in self.endless]:
+                self.handle_endtag(name)
+        if self.open and self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.handle_endtag("head")
+        if tag in _FORMULA_TEXT:
+            self.handle_data(" ")
         if tag in EMPTY:
             return
         if tag in _CLOSES_PARAGRAPH and any(name == "p" for name, _ in self.open):
@@ -79,7 +101,9 @@ class _Blocks(HTMLParser):
             elif key == "hidden" or key == "style" and value and "display:none" in value.replace(" ", ""):
                 names.add("hidden")
         self.open.append((tag, frozenset(names)))
-        self.skipping += tag in SKIPPED
+        if tag in SKIPPED:
+            self.skipped.append((tag, self.count))
+            self.count += 1
         self.links += tag == "a"
 
     def handle_endtag(self, tag: str) -> None:
@@ -88,24 +112,39 @@ class _Blocks(HTMLParser):
         if any(name == tag for name, _ in self.open):
             while True:
                 name, _ = self.open.pop()
-                self.skipping -= name in SKIPPED
+                if name in SKIPPED:
+                    _, number = self.skipped.pop()
+                    if name != tag:
+                        self.unended.add(number)
                 self.links -= name == "a"
                 if name == tag:
                     break
 
     def handle_data(self, data: str) -> None:
-        if not self.skipping:
+        if self.open and self.open[-1][0] == "head" and data.strip():
+            self.handle_endtag("head")
+        if not self.skipped:
             self.parts.append(data)
             self.linked += len(data) if self.links else 0
 
 
 def page_blocks(html: str) -> list[Block]:
-    """The leaf blocks of a page with text, in page order; character references are decoded."""
-    parser = _Blocks()
-    parser.feed(html)
-    parser.close()
-    parser.end_block()
-    return parser.blocks
+    """The leaf blocks of a page with text, in page order; character references are decoded.
+
+    A skipped element without an end tag, such as a button, only hides text up to the next block. Which
+    ones have none is known at the end of the page, so such a page is read a second time.
+    """
+
+    def read(endless: frozenset[int]) -> _Blocks:
+        parser = _Blocks(endless)
+        parser.feed(html)
+        parser.close()
+        parser.end_block()
+        return parser
+
+    page = read(frozenset())
+    endless = page.unended.union(number for _, number in page.skipped)
+    return read(frozenset(endless)).blocks if endless else page.blocks
 
 
 def block_features(block: Block) -> list[str]:

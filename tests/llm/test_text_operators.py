@@ -217,6 +217,20 @@ def test_main_text_of_pages(spark):
     assert np.mean([a == b for a, b in labels]) > 0.98
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<head><title>x</title><body><article><p>All of it.</article>", "All of it."),
+    ("<head><meta charset=utf-8><noscript><img src=a></noscript><title>x</title><article><p>All of it.</article>", "All of it."),
+    ("<head><title>x<body><article><p>All of it.</article>", "All of it."),
+    ("<head><title>x</title>All of it.", "All of it."),
+    ("<article><p>One.</p><button><b>Share</b><p>Two.</p><button><div>Send</div></button><p>Three.</article>", "One. Two. Three."),
+    ("<article><p>One.</p><select><option>A<option>B<p>Two.</p></article>", "One. Two."),
+    ("<article><p>So <math><semantics><mrow><mi>x</mi><mo>=</mo><mfrac><mn>1</mn><mn>2</mn></mfrac></mrow>"
+     "<annotation>x=\\frac12</annotation></semantics></math>.</p></article>", "So x = 1 2."),
+])
+def test_pages_keep_text_after_open_elements_and_in_formulas(html, text):
+    assert " ".join(b.text for b in page_text.page_blocks(html)) == text
+
+
 def test_personal_data_spans_follow_the_patterns():
     rng = random.Random(7)
     parts = ["1", "25", "256", ".", ".", " ", "-", "@", "a", "b.c", "+", "(", "é", "4111111111111111", "x@y.z"]
