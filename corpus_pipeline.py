@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fareway.llm.decontamination import drop_contaminated
 from fareway.llm.mixing import training_order
@@ -40,8 +41,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token sequences of equal length."""
-    return pack_documents(docs, read_tokenizer())
+    """Token sequences of equal length, numbered in training order.
+
+    Spark reads the largest files first, so the order in which ``docs`` was written is restored from the
+    files' numbers and the rows' places in them.
+    """
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")  # has five digits or more
+    ordered = docs.orderBy(number, "_metadata.file_name", "_metadata.row_index")
+    return pack_documents(ordered, read_tokenizer())
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

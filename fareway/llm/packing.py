@@ -136,6 +136,7 @@ def pack_documents(
 
     def rows(pieces: list, end: int, doc_type: pa.DataType) -> Iterator[pa.RecordBatch]:
         packed = best_fit_decreasing([len(ids) for _, _, ids in pieces], length)
+        packed.sort()  # a sequence stands where its first and longest piece stood in the input
         for first in range(0, len(packed), 512):
             some = packed[first : first + 512]
             matrix = np.full((len(some), length), end, dtype=kind)

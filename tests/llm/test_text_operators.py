@@ -10,6 +10,8 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -166,6 +168,19 @@ def test_packing_fills_best_and_loses_no_token(spark):
         assert ids[-1] == encoding.n_vocab and encoding.decode(ids[:-1]) == (text or "")
 
 
+def test_packed_sequences_follow_the_training_order(spark, scratch):
+    import corpus_pipeline
+
+    rng, at = random.Random(8), 0
+    for number, count in ((0, 5), (1, 90), (2, 20), (99999, 3), (100000, 40)):
+        rows = {"doc_id": range(at, at + count), "text": [" ".join(words(rng, rng.randint(1100, 1200))) for _ in range(count)]}
+        pq.write_table(pa.table({k: list(v) for k, v in rows.items()}), f"{scratch}/part-{number:05d}-x.parquet")
+        at += count
+    packed = corpus_pipeline.pack_tokens(spark, spark.read.parquet(scratch), scratch).collect()
+    first = [r.doc_ids[0] for r in sorted(packed, key=lambda r: r.sequence_id) if r.doc_offsets[0] == 0]
+    assert len(first) > 100 and first == sorted(first)
+
+
 def best(packed, lengths):
     return sorted(sorted(lengths[i] for i in members) for members in packed)
 
