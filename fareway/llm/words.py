@@ -8,11 +8,11 @@ import numpy as np
 
 _FACTOR = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-_BYTE_VALUE = np.random.default_rng(5).integers(1, 2**63, 256, dtype=np.uint64)
+_BYTE_VALUE = np.random.default_rng(5).integers(1, 2**63, 257, dtype=np.uint64)
 _BLOCK_BYTES = 1_000_000
 
-#: Byte classes: 0 separates words, any other value stands for the byte.
-NOT_SPACE = np.array([0 if b in b" \t\n\v\f\r" else b for b in range(256)])
+#: Byte classes: 0 separates words, any other value stands for the byte (256 for the zero byte).
+NOT_SPACE = np.array([0 if b in b" \t\n\v\f\r" else b or 256 for b in range(256)])
 LETTERS_AND_DIGITS = np.array(
     [b + 32 if 65 <= b <= 90 else b if b > 127 or chr(b).isalnum() else 0 for b in range(256)]
 )

@@ -209,6 +209,7 @@ def test_repeats_match_brute_force(spark):
         own, at = words(rng, rng.randint(0, 50), "ab" if i % 3 else "abcdefgh"), rng.randint(0, 240)
         own[rng.randint(0, len(own)) : 0] = shared[at : at + rng.randint(10, 60)]
         texts.append(rng.choice([" ", "\n", " \t"]).join(own))
+    texts += [texts[-i].replace("a", rng.choice(["\0", "a\0b", " \0 "])) for i in range(1, 30)]  # made-up zero characters
     first, split = {}, [(t or "").split() for t in texts]
     for d, own in enumerate(split):
         for i in range(len(own) - 19):
