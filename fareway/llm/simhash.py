@@ -136,23 +136,35 @@ def similar_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, part_rows:
     return edges.select(F.col("e.members").alias("a"), F.col("e.roots").alias("b")).where("a <> b").distinct()
 
 
-def near_duplicate_groups(
-    documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, key: str = "doc_id"
-) -> DataFrame:
-    """Key, fingerprint and ``component_id`` (the smallest key linked to it) of every document.
+def _identity(key: str) -> Column:
+    """What tells rows apart, smallest key first and rows without a key last: only copies of a row share it."""
+    return F.struct(F.col(key).isNull().alias("unkeyed"), F.col(key).alias("key"), F.xxhash64("text").alias("digest"))
 
-    Texts without words share fingerprint zero and so one group. Equal texts are compared once.
-    """
+
+def _grouped_rows(documents: DataFrame, words: int, max_bits: int, key: str) -> DataFrame:
+    """``row`` (its identity), ``fingerprint`` and ``survivor`` (the group's smallest identity) of every document."""
     ensure_checkpoint_dir(documents.sparkSession)
-    marked = documents.select(F.col(key), text_fingerprint(F.col("text"), words).alias("fingerprint")).checkpoint()
-    firsts = marked.groupBy("fingerprint").agg(F.min(key).alias("first"))
+    fingerprints = text_fingerprint(F.col("text"), words).alias("fingerprint")
+    marked = documents.select(_identity(key).alias("row"), fingerprints).checkpoint()
+    firsts = marked.groupBy("fingerprint").agg(F.min("row").alias("first"))
     linked = connected_components(similar_links(firsts, max_bits)).withColumnRenamed("node", "fingerprint")
     smallest = linked.join(firsts, "fingerprint").groupBy("component").agg(F.min("first").alias("smallest"))
     groups = (
         firsts.join(linked.join(smallest, "component"), "fingerprint", "left")
-        .select("fingerprint", F.coalesce("smallest", "first").alias("component_id"))
+        .select("fingerprint", F.coalesce("smallest", "first").alias("survivor"))
     )
-    return marked.join(groups, "fingerprint").select(key, "fingerprint", "component_id")
+    return marked.join(groups, "fingerprint").select("row", "fingerprint", "survivor")
+
+
+def near_duplicate_groups(
+    documents: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS, key: str = "doc_id"
+) -> DataFrame:
+    """Key, fingerprint and ``component_id`` (the smallest key linked to it) of every document.
+
+    Texts without words share fingerprint zero and so one group. Equal texts are compared once.
+    """
+    rows = _grouped_rows(documents, words, max_bits, key)
+    return rows.select(F.col("row.key").alias(key), "fingerprint", F.col("survivor.key").alias("component_id"))
 
 
 def drop_near_duplicates(
@@ -160,13 +172,12 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One document of each group of near-duplicates, the one with the smallest key, with all its columns.
 
-    Of rows that repeat a key one stays; rows without a key all stay.
+    Rows that share a key count as documents of their own, and so do rows without one, which come last.
     """
-    groups = near_duplicate_groups(documents, words, max_bits, key)
-    copies = groups.where(F.col(key) != F.col("component_id")).select(key)
-    kept = documents.join(copies, key, "left_anti")
-    alone = F.when(F.col(key).isNull(), F.monotonically_increasing_id())
-    return kept.withColumn("__alone", alone).dropDuplicates([key, "__alone"]).drop("__alone").select(documents.columns)
+    groups = _grouped_rows(documents, words, max_bits, key)
+    copies = groups.where("row <> survivor").select(F.col("row").alias("__row"))
+    kept = documents.withColumn("__row", _identity(key)).join(copies, "__row", "left_anti")
+    return kept.dropDuplicates(["__row"]).select(documents.columns)
 
 
 def fingerprint_groups(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from fareway.llm import decontamination, mixing, packing, page_text, personal_data, quality, repeats, simhash
@@ -96,6 +97,16 @@ def test_near_duplicates_keep_one_of_each_group(spark):
     assert simhash.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_of_rows_with_shared_or_missing_keys(spark):
+    rng = random.Random(9)
+    a, b, c, d = (" ".join(words(rng, 50)) for _ in range(4))
+    rows = [(1, a), (2, a), (2, b), (3, c), (3, d), (3, d), (None, c), (None, "alone"), (None, "alone"), (None, None)]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(map(str, kept)) == sorted(
+        str(Row(doc_id=i, text=t)) for i, t in [(1, a), (2, b), (3, c), (3, d), (None, "alone"), (None, None)]
+    )
+
+
 def test_contamination_matches_brute_force(spark):
     rng = random.Random(3)
     items = [words(rng, n) for n in (14, 30, 4, 1, 0)]
