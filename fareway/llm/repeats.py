@@ -23,6 +23,8 @@ from fareway.sources.tables import read_table
 WINDOW = 20
 ROUNDS = 5
 PASSAGE = 16
+#: Bound of a symbol's place in its text, which travels as a 32-bit number.
+PLACES = 2**31
 _FAR = 1 << 40
 _LEVELS = np.random.default_rng(7).integers(0, 2**63, 64, dtype=np.uint64)
 _HALF = np.uint64(1 << 63)
@@ -177,10 +179,10 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
             names, low, high = high_symbols(words, borders)
             text = np.searchsorted(borders, low, side="right") - 1
             place = (low - borders[text]) * (WINDOW + 1) + high - low
-            fits = place < 2**31  # without a symbol, as after 100 million words of a text, its windows are compared
+            # places past 100 million words of a text don't fit: such a symbol counts, but rules out no window
+            place = np.where(place < PLACES, place, -1).astype(np.int32)
             # 48 bits are enough: two symbols of one name only let more windows be compared
-            names, place = names[fits] >> np.uint64(16), place[fits].astype(np.int32)
-            yield [names.view(np.int64), rows.column(0).to_numpy()[text[fits]], place]
+            yield [(names >> np.uint64(16)).view(np.int64), rows.column(0).to_numpy()[text], place]
 
     def compared(rows: pa.RecordBatch, words: np.ndarray, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Starts of the windows to compare, and which of them begin a passage."""
@@ -237,7 +239,7 @@ def without_repeats(documents: DataFrame, key: str = "doc_id", text: str = "text
     known = source.where("doc is not null and text is not null")
     found = known.mapInArrow(_in_batches(symbols, "name", "doc", "place"), "name long, doc long, place int")
     once = found.groupBy("name").agg(F.count("*").alias("n"), F.min("doc").alias("doc"), F.min("place").alias("place"))
-    unique = once.where("n = 1").groupBy("doc").agg(F.collect_list("place").alias("unique"))
+    unique = once.where("n = 1 and place >= 0").groupBy("doc").agg(F.collect_list("place").alias("unique"))
     shared_keys = known.groupBy("doc").agg(F.count("*").alias("n")).where("n > 1")  # places there are ambiguous
     packed = source.select("doc", F.arrow_udf(_compressed, "binary")("text").alias("text"))
     marked = packed.join(unique.join(shared_keys, "doc", "left_anti"), "doc", "left")

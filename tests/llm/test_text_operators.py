@@ -212,7 +212,9 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark, far):
         assert found[q] == [(i, -s) for s, i in scores]
 
 
-def test_repeats_match_brute_force(spark):
+@pytest.mark.parametrize("places", [repeats.PLACES, 30 * (repeats.WINDOW + 1)])
+def test_repeats_match_brute_force(spark, monkeypatch, places):
+    monkeypatch.setattr(repeats, "PLACES", places)
     rng = random.Random(6)
     shared = words(rng, 300)
     texts = list(ODD_TEXTS)
