@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -29,13 +30,42 @@ TOKENIZER_FILE = "byte_bpe_50k.tiktoken"
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+#: Blanks in a row from which a run is encoded apart from the text around it, as the split would overflow its stack.
+LONG_RUN = 10_000
+_BLANK = "\t\n\v\f\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LONG_BLANKS = re.compile(f"[{_BLANK}]{{{LONG_RUN},}}")
+
+
+class ByteLevelEncoding:
+    """A byte-level tokenizer without special tokens that takes texts of any length."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        from tiktoken import Encoding
+
+        self._split = Encoding("split", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._whole = Encoding("whole", pat_str=r"[\s\S]+", mergeable_ranks=ranks, special_tokens={})
+        self.n_vocab = self._split.n_vocab
+        self.decode = self._split.decode
+
+    def encode(self, text: str) -> list[int]:
+        """Token ids of a text.
+
+        The split pattern takes a run of blanks as one piece, but leaves its last blank to a word that follows.
+        Very long runs are encoded as that piece by themselves, which gives the ids of the whole text.
+        """
+        ids, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            stop = run.end() - (run.end() < len(text))
+            ids += self._split.encode_ordinary(text[at : run.start()])
+            ids += self._whole.encode_ordinary(text[run.start() : stop])
+            at = stop
+        return ids + self._split.encode_ordinary(text[at:])
+
+
 @lru_cache(maxsize=2)
-def load_encoding(ranks: bytes):
+def load_encoding(ranks: bytes) -> ByteLevelEncoding:
     """The tokenizer of a file of ``base64-token rank`` lines; its end token is the first free id."""
-    import tiktoken
-
-    table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=table, special_tokens={})
+    return ByteLevelEncoding({base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())})
 
 
 class CapacityTree:
@@ -123,8 +153,7 @@ def pack_documents(
         waiting = 0
         for batch in batches:
             for doc, content in zip(batch.column(0), batch.column(1)):
-                ids = encoding.encode_to_numpy(content.as_py() or "", disallowed_special=())
-                ids = np.append(ids, end).astype(kind)
+                ids = np.array([*encoding.encode(content.as_py() or ""), end], dtype=kind)
                 doc = doc.as_py()
                 pieces += [(doc, at, ids[at : at + length]) for at in range(0, len(ids), length)]
                 waiting += len(ids)
