@@ -47,19 +47,19 @@ class ByteLevelEncoding:
         self.n_vocab = self._split.n_vocab
         self.decode = self._split.decode
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
         """Token ids of a text.
 
         The split pattern takes a run of blanks as one piece, but leaves its last blank to a word that follows.
         Very long runs are encoded as that piece by themselves, which gives the ids of the whole text.
         """
-        ids, at = [], 0
+        parts, at = [], 0
         for run in _LONG_BLANKS.finditer(text):
             stop = run.end() - (run.end() < len(text))
-            ids += self._split.encode_ordinary(text[at : run.start()])
-            ids += self._whole.encode_ordinary(text[run.start() : stop])
+            parts += [self._split.encode_to_numpy(text[at : run.start()]), self._whole.encode_to_numpy(text[run.start() : stop])]
             at = stop
-        return ids + self._split.encode_ordinary(text[at:])
+        rest = self._split.encode_to_numpy(text[at:])
+        return np.concatenate([*parts, rest]) if parts else rest
 
 
 @lru_cache(maxsize=2)
@@ -153,7 +153,7 @@ def pack_documents(
         waiting = 0
         for batch in batches:
             for doc, content in zip(batch.column(0), batch.column(1)):
-                ids = np.array([*encoding.encode(content.as_py() or ""), end], dtype=kind)
+                ids = np.append(encoding.encode(content.as_py() or ""), end).astype(kind)
                 doc = doc.as_py()
                 pieces += [(doc, at, ids[at : at + length]) for at in range(0, len(ids), length)]
                 waiting += len(ids)

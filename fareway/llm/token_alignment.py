@@ -9,6 +9,7 @@ pairs are bounded by the vocabularies and their counts can travel to every task.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import os
 from collections.abc import Iterator
@@ -80,23 +81,39 @@ class Aligner:
         # Of two ids with the same bytes the whole piece comes last, and it is the one that texts use.
         same = {token: i for i, token in enumerate(self.second_bytes)}
         self.same_bytes = np.array([same.get(token, -1) for token in self.first_bytes])
+        longest = max(len(self.first_bytes), len(self.second_bytes))
+        self.numerals = [b"%d%c" % (i, mark) for i in range(longest) for mark in b",|;"]
 
     def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of a text with a space before it; none if a tokenizer does not give back exactly that."""
+        """Ids of a text with a space before it; none if the pieces do not spell exactly that (bytes always do)."""
         none = np.zeros(0, np.int64)
         if not text:
             return none, none
-        spelled = (" " + text).encode()
-        first, second = self.first.encode(" " + text), self.second.encode(text, num_threads=1)
-        for ids, table in ((first, self.first_bytes), (second, self.second_bytes)):
-            if b"".join([table[i] for i in ids]) != spelled:
-                return none, none
-        return np.array(first), np.array(second)
+        second = self.second.encode(text, num_threads=1)
+        if b"".join(map(self.second_bytes.__getitem__, second)) != (" " + text).encode():
+            return none, none
+        return self.first.encode(" " + text).astype(np.int64), np.array(second, dtype=np.int64)
 
     def ends(self, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Places of the last token of each group, in both sequences."""
-        a, b = np.cumsum(self.first_lengths[first]), np.cumsum(self.second_lengths[second])
-        return np.intersect1d(a, b, assume_unique=True, return_indices=True)[1:]
+        stops = [np.cumsum(self.first_lengths[first]), np.cumsum(self.second_lengths[second])]
+        reached = np.zeros((2, stops[0][-1] + 1 if len(first) else 0), dtype=bool)
+        for row, stop in zip(reached, stops):
+            row[stop] = True
+        return np.flatnonzero(reached[1][stops[0]]), np.flatnonzero(reached[0][stops[1]])
+
+    def written(self, first: np.ndarray, second: np.ndarray, first_ends: np.ndarray, second_ends: np.ndarray) -> bytes:
+        """Groups in order, as ``a1,a2|b1;a3|b2,b3``."""
+        if not len(first_ends):
+            return b""
+        # A token is written with what follows it; the first tokens of a group stand before its second ones.
+        groups = [np.repeat(np.arange(len(ends)), np.diff(ends, prepend=-1)) for ends in (first_ends, second_ends)]
+        line = np.empty(len(first) + len(second), dtype=np.int64)
+        closing = [np.zeros(len(ids), dtype=np.int64) for ids in (first, second)]
+        closing[0][first_ends], closing[1][second_ends] = 1, 2
+        line[np.arange(len(first)) + np.append(-1, second_ends)[groups[0]] + 1] = first * 3 + closing[0]
+        line[np.arange(len(second)) + first_ends[groups[1]] + 1] = second * 3 + closing[1]
+        return b"".join(map(self.numerals.__getitem__, line.tolist()))[:-1]
 
 
 @lru_cache(maxsize=1)
@@ -105,19 +122,14 @@ def load_aligner(files: TokenizerFiles) -> Aligner:
     return Aligner(files)
 
 
-def written_groups(first: np.ndarray, second: np.ndarray, first_ends: np.ndarray, second_ends: np.ndarray) -> str:
-    """Groups in order, as ``a1,a2|b1;a3|b2,b3``."""
-    a, b = [str(i) for i in first.tolist()], [str(i) for i in second.tolist()]
-    groups, i, j = [], 0, 0
-    for k, m in zip((first_ends + 1).tolist(), (second_ends + 1).tolist()):
-        groups.append(f"{a[i]}|{b[j]}" if k - i == 1 == m - j else f"{','.join(a[i:k])}|{','.join(b[j:m])}")
-        i, j = k, m
-    return ";".join(groups)
-
-
-def token_groups(documents: DataFrame, files: TokenizerFiles, key: str = "doc_id", text: str = "text") -> DataFrame:
+def token_groups(
+    documents: DataFrame, files: TokenizerFiles, key: str = "doc_id", text: str = "text", digests: bool = False
+) -> DataFrame:
     """Key, ``n_a``, ``n_b``, ``n_groups`` and ``groups`` of each document, with its links.
 
+    Groups are written in order as ``a1,a2|b1;a3|b2,b3``, or with ``digests`` as the SHA-256 of that (hexadecimal,
+    empty without tokens).
+
     ``regular`` holds the first ids of groups of one token each with the same bytes, ``irregular`` the other
     links as first id * 2**32 + second id. A null or empty text, and one that a tokenizer changes, has no tokens.
     """
@@ -134,7 +146,9 @@ def token_groups(documents: DataFrame, files: TokenizerFiles, key: str = "doc_id
                     # Tokens with the same bytes that end together also start together.
                     regular = aligner.same_bytes[a] == b
                     pairs = (a[~regular] << 32) + b[~regular]
-                    rows.append((len(first), len(second), len(a), written_groups(first, second, *ends), a[regular].astype(np.int32), pairs))
+                    groups = aligner.written(first, second, *ends)
+                    groups = hashlib.sha256(groups).hexdigest() if digests and groups else groups.decode()
+                    rows.append((len(first), len(second), len(a), groups, a[regular].astype(np.int32), pairs))
                 columns = [pa.array(c, f.type) for c, f in zip(zip(*rows), kinds)]
                 yield pa.RecordBatch.from_arrays([part.column(0), *columns], ["key", *(f.name for f in kinds)])
 
@@ -176,8 +190,7 @@ def align_documents(documents: DataFrame, files: TokenizerFiles, key: str = "doc
     work folder.
     """
     spark, folder = documents.sparkSession, new_work_dir(documents.sparkSession, "alignment")
-    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
-    links = token_groups(documents, files, key, text).select(key, "n_a", "n_b", "n_groups", digest, "regular", "irregular")
+    links = token_groups(documents, files, key, text, digests=True).withColumnRenamed("groups", "groups_sha256")
     links.write.parquet(f"{folder}/links")
     links = spark.read.parquet(f"{folder}/links")
     link_counts(links, files).write.parquet(f"{folder}/counts")
