@@ -17,28 +17,11 @@ from fareway.operators import clean, dimensions, star
 from fareway.plans.silver import SILVER_WITH_FILE_KEYS_SQL
 from fareway.schemas import ZONE_CSV_SCHEMA
 from fareway.session import new_work_dir
+from fareway.sources.month_tables import read_months, write_months
 from fareway.sources.tables import read_table, table_path
 
 log = logging.getLogger(__name__)
 
-MAX_RECORDS_PER_FILE = 5_000_000
-
-
-def _write_by_file_month(df: DataFrame, target: str) -> None:
-    (df.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy("file_year", "file_month")
-     .parquet(target))
-
-
-def read_by_file_month(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
-    """Read a table written by file month, keys as text, columns in ``like``'s order."""
-    df = spark.read.schema(like.schema).option("basePath", target).parquet(
-        f"{target.rstrip('/')}/file_year=*/file_month=*")
-    return df.select(*like.columns)
-
-
 def publish_table_view(spark: SparkSession, name: str, target: str, like: DataFrame) -> None:
     """Name a table written by file month as a SQL view.
 
@@ -67,10 +50,10 @@ def silver_trips_build(spark: SparkSession, source_dir: str, target: str | None
     """Silver job: typed, flagged projection of every raw row, partitioned by file month."""
     target = target or new_work_dir(spark, "silver_trips")
     silver = clean.to_silver(read_table(spark, source_dir, "trip_records"), keep=("file_year", "file_month"))
-    _write_by_file_month(silver, target)
+    write_months(silver, target)
     if view_name:
         publish_table_view(spark, view_name, target, silver)
-    return read_by_file_month(spark, target, silver)
+    return read_months(spark, target, silver)
 
 
 def gold_trips_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
@@ -79,8 +62,8 @@ def gold_trips_build(spark: SparkSession, source_dir: str, target: str | None =
     silver = clean.to_silver(read_table(spark, source_dir, "trip_records"), keep=("file_year", "file_month"))
     locations = dimensions.dim_location(read_table(spark, source_dir, "zone_lookup"))
     gold = star.gold_trips(silver, spark, locations, keep=("file_year", "file_month"))
-    _write_by_file_month(gold, target)
-    return read_by_file_month(spark, target, gold)
+    write_months(gold, target)
+    return read_months(spark, target, gold)
 
 
 def read_zone_input(spark: SparkSession, path: str) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareway.schemas import RAW_TRIP_COLUMNS, RAW_TRIP_SCHEMA
+from fareway.sources.month_tables import of_months
 
 DEFAULT_SUBFOLDER = "trip-data"
 
@@ -71,6 +72,17 @@ def landed_months(spark: SparkSession, root: str, subfolder: str = DEFAULT_SUBFO
     return sorted(keys)
 
 
+def scan_newest_files(spark: SparkSession, root: str, months: list[tuple[str, str]],
+                      subfolder: str = DEFAULT_SUBFOLDER) -> DataFrame:
+    """Raw rows of the newest landed file of each month, where a later file replaces the ones before it."""
+    files = (spark.read.format("binaryFile").option("basePath", root.rstrip("/")).option("pathGlobFilter", "*.parquet")
+             .load([month_folder(root, y, m, subfolder) for y, m in months]))
+    month = F.regexp_extract("path", r"/year=([^/]+/month=[^/]+)/", 1)
+    newest = files.groupBy(month).agg(F.max(F.struct("modificationTime", "path")).alias("newest"))
+    paths = [row.path for row in newest.select("newest.path").collect()]  # one for each month
+    return spark.read.schema(LANDED_SCHEMA).option("basePath", root.rstrip("/")).parquet(*paths)
+
+
 _DECLARED = {f.name.lower(): f for f in RAW_TRIP_SCHEMA.fields}
 
 
@@ -102,7 +114,7 @@ def scan_months_with_type_drift(spark: SparkSession, root: str, months: list[tup
     name.  When every month already matches the declared types this is the
     single scan of :func:`scan_all_months`.
     """
-    months = landed_months(spark, root, subfolder) if months is None else months
+    wanted, months = months, landed_months(spark, root, subfolder) if months is None else months
     groups: dict[tuple, list] = defaultdict(list)
     fields: dict[tuple, dict] = {}
     for y, m in months:
@@ -111,7 +123,8 @@ def scan_months_with_type_drift(spark: SparkSession, root: str, months: list[tup
         groups[key].append((y, m))
         fields[key] = found
     if months and all(all(_DECLARED[n].dataType == t for n, t in fields[key].items()) for key in groups):
-        return scan_all_months(spark, root, subfolder)
+        rows = scan_all_months(spark, root, subfolder)
+        return rows if wanted is None else of_months(rows, months, ("year", "month"))
     out = None
     for key, members in groups.items():
         part = _read_months_as_declared(spark, root, members, subfolder, fields[key])

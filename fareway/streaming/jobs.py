@@ -8,6 +8,8 @@ restart neither skips nor repeats input.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,34 +18,55 @@ from fareway.functions.rules import outlier_flag_sql, valid_trip_flag_sql
 from fareway.operators.clean import to_silver
 from fareway.operators.quality import summary_measures
 from fareway.operators.runlog import fold_events, state_from_folded
-from fareway.schemas import SILVER_COLUMNS
+from fareway.plans.refresh import gold_of_silver, rebuild_silver, silver_of_landed
+from fareway.sources.month_tables import write_months
 from fareway.streaming.sinks import epoch_writer, read_latest_per_key
-from fareway.streaming.sources import landed_trips_stream, run_events_stream
-from fareway.sources.trips import DEFAULT_SUBFOLDER
-
-SILVER_KEYED_COLUMNS = ["file_year", "file_month", *SILVER_COLUMNS]
-
+from fareway.streaming.sources import ALL_FILES, landed_trips_stream, run_events_stream
+from fareway.sources.trips import DEFAULT_SUBFOLDER, scan_newest_files
 
 def _keyed_raw(stream: DataFrame) -> DataFrame:
     return stream.withColumnRenamed("year", "file_year").withColumnRenamed("month", "file_month")
 
 
+def _for_each_batch(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
+    """Hand all files that arrived since the last run to ``step``, then stop."""
+    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+     .trigger(availableNow=True).start().awaitTermination())
+
+
+def _months_in(batch: DataFrame) -> list[tuple[str, str]]:
+    """File months of a batch, known from its folders; as many as the calendar has at most."""
+    return sorted((r.year, r.month) for r in batch.select("year", "month").distinct().collect())
+
+
 def incremental_silver(spark: SparkSession, landed_root: str, target: str, checkpoint: str,
                        subfolder: str = DEFAULT_SUBFOLDER) -> None:
-    """Append silver rows of newly landed raw files to ``target``, partitioned by file month."""
-    silver = to_silver(_keyed_raw(landed_trips_stream(spark, landed_root, subfolder)),
-                       keep=("file_year", "file_month"))
-    query = (silver.writeStream.format("parquet")
-             .option("checkpointLocation", checkpoint)
-             .partitionBy("file_year", "file_month")
-             .trigger(availableNow=True)
-             .start(target))
-    query.awaitTermination()
+    """Bring the silver table up to date with newly landed raw files.
+
+    New files tell which months changed, and each of those is replaced from all its landed files. So month
+    rebuilds may write the same table, in any order, and a batch repeated after a failure changes nothing. All
+    waiting files form one batch: a month that arrives in many files is written once.
+    """
+    def refresh(batch: DataFrame, _: int) -> None:
+        if months := _months_in(batch):
+            rebuild_silver(batch.sparkSession, landed_root, months, target, subfolder)
+
+    _for_each_batch(landed_trips_stream(spark, landed_root, subfolder, ALL_FILES), checkpoint, refresh)
 
 
-def read_incremental_silver(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
-    """The committed rows of the streaming silver table (the sink's log lists them)."""
-    return spark.read.schema(like.schema).parquet(target).select(*SILVER_KEYED_COLUMNS)
+def incremental_gold(spark: SparkSession, landed_root: str, zones: DataFrame, target: str, checkpoint: str,
+                     subfolder: str = DEFAULT_SUBFOLDER) -> None:
+    """Replace a month's gold trips as soon as a file for it lands; its newest file stands for the whole month.
+
+    The newest file is looked up when a month is written, not taken from the batch, so neither the order of
+    arrival nor a restart can bring an earlier version back.
+    """
+    def refresh(batch: DataFrame, _: int) -> None:
+        if months := _months_in(batch):
+            raw = scan_newest_files(batch.sparkSession, landed_root, months, subfolder)
+            write_months(gold_of_silver(silver_of_landed(raw), zones), target, months)
+
+    _for_each_batch(landed_trips_stream(spark, landed_root, subfolder, ALL_FILES), checkpoint, refresh)
 
 
 def quality_counts(spark: SparkSession, landed_root: str, target: str, checkpoint: str,

@@ -8,6 +8,7 @@ from fareway.schemas import RUN_EVENT_SCHEMA
 from fareway.sources.trips import DEFAULT_SUBFOLDER, LANDED_SCHEMA, all_months_glob
 
 MAX_FILES_PER_TRIGGER = 64
+ALL_FILES = 2**31 - 1
 
 # The file source skips files much older than the newest it has seen (7 days by
 # default); a late month must be read however old its file is.

@@ -13,6 +13,7 @@ from fareway.operators.clean import to_silver
 from fareway.operators.runlog import run_log_state
 from fareway.schemas import RUN_EVENT_SCHEMA
 from fareway.sources.trips import month_folder
+from fareway.sources.month_tables import read_months
 from fareway.streaming import jobs
 
 T = dt.datetime
@@ -50,7 +51,7 @@ def test_incremental_silver_restart_and_late_file(spark, scratch):
     jobs.incremental_silver(spark, root, target, ckpt)        # nothing new
     every = [r for rows in months.values() for r in rows]
     want = to_silver(trips_df(spark, every), keep=("file_year", "file_month"))
-    got = jobs.read_incremental_silver(spark, target, want)
+    got = read_months(spark, target, want)
     assert normalized(got.collect()) == normalized(want.collect())
 
 
