@@ -246,3 +246,46 @@ def stale_runs_report(events: DataFrame, stale_after_hours: int = STALE_AFTER_HO
             .where(latest - F.col("start_time") > F.make_dt_interval(hours=F.lit(stale_after_hours)))
             .select("run_id", "pipeline_name", "p_year", "p_month", "p_day", "start_time",
                     age.alias("hours_running")))
+
+
+def outdated_months(run_log: DataFrame, sources: DataFrame) -> DataFrame:
+    """Per published month: when its file last changed, when it was last loaded, and what follows from that.
+
+    ``state`` is ``not_loaded``, ``unknown`` (no publication time), ``outdated`` or ``current``.
+    """
+    offered = valid_months(sources.where("http_status = 200"), "year", "month")
+    published = offered.groupBy("year", "month").agg(F.max("last_modified").alias("last_modified"))
+    runs = valid_months(run_log.where(F.col("status") == SUCCESS), "p_year", "p_month")
+    loaded = runs.groupBy("year", "month").agg(F.max("start_time").alias("last_loaded"))
+    state = (
+        F.when(F.col("last_loaded").isNull(), "not_loaded")
+        .when(F.col("last_modified").isNull(), "unknown")
+        .when(F.col("last_modified") > F.col("last_loaded"), "outdated")
+        .otherwise("current")
+    )
+    return published.join(loaded, ["year", "month"], "left").withColumn("state", state)
+
+
+def valid_months(df: DataFrame, year: str, month: str) -> DataFrame:
+    """The rows with a valid month, held in ``year`` and ``month`` as zero-padded text."""
+    keys = df.select(clean_year(F.col(year)).alias("__year"), clean_month(F.col(month)).alias("__month"), "*").where(
+        "__year IS NOT NULL AND __month IS NOT NULL")
+    return keys.drop(year, month).withColumnsRenamed({"__year": "year", "__month": "month"})
+
+
+def source_month_gaps(sources: DataFrame, requests: DataFrame) -> DataFrame:
+    """Months within the source's range that it does not publish, each with the requests that asked for it."""
+    listed = valid_months(sources, "year", "month").groupBy("year", "month").agg(
+        F.min("http_status").alias("http_status"), F.bool_or(F.col("http_status") == 200).alias("published"))
+    first = F.make_date(F.col("year").cast("int"), F.col("month").cast("int"), F.lit(1))
+    span = listed.agg(F.min(first).alias("a"), F.max(first).alias("b")).where("a IS NOT NULL")
+    calendar = span.select(F.explode(F.expr("sequence(a, b, INTERVAL 1 MONTH)")).alias("day")).select(
+        F.date_format("day", "yyyy").alias("year"), F.date_format("day", "MM").alias("month"))
+    gaps = calendar.join(listed, ["year", "month"], "left").where("published IS NOT TRUE").drop("published")
+    triggers = requests.where((F.col("kind") == "trigger") & F.col("window_start").isNotNull()).select(
+        "request_id", F.date_format("window_start", "yyyy").alias("year"), F.date_format("window_start", "MM").alias("month"))
+    listed_months = requested_months(requests.where(F.col("kind") != "trigger"))
+    asked = listed_months.unionByName(triggers).distinct().join(
+        requests.select("request_id", "pipeline_name", "requested_at"), "request_id")
+    return gaps.join(asked, ["year", "month"], "left").select(
+        "year", "month", "http_status", "request_id", "pipeline_name", "requested_at")

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.operators import clean, dimensions, star
+from fareway.operators import clean, dimensions, facts, star, summary
 from fareway.plans.silver import SILVER_WITH_FILE_KEYS_SQL
 from fareway.schemas import ZONE_CSV_SCHEMA
 from fareway.session import new_work_dir
@@ -66,6 +66,31 @@ def gold_trips_build(spark: SparkSession, source_dir: str, target: str | None =
     return read_months(spark, target, gold)
 
 
+def fact_trips_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Star schema job: clean trips by file month, whose every code names exactly one dimension row.
+
+    The written table is checked against the dimensions; a code that would lose or double a trip is an error.
+    """
+    target = target or new_work_dir(spark, "fact_trips")
+    silver = clean.to_silver(read_table(spark, source_dir, "trip_records"), keep=("file_year", "file_month"))
+    locations = dimensions.dim_location(read_table(spark, source_dir, "zone_lookup"))
+    trips = facts.fact_trips(silver, locations, keep=("file_year", "file_month"))
+    write_months(trips, target)
+    written = read_months(spark, target, trips)
+    if wrong := facts.unjoinable_codes(written, locations).take(10):
+        raise ValueError(f"codes without exactly one dimension row: {wrong}")
+    return written
+
+
+def dashboard_summary_build(spark: SparkSession, source_dir: str, target: str | None = None) -> DataFrame:
+    """Gold job: write the additive daily summary of clean trips that dashboards draw on."""
+    target = target or new_work_dir(spark, "dashboard_summary")
+    silver = clean.to_silver(read_table(spark, source_dir, "trip_records"))
+    summary.daily_summary(silver, dimensions.dim_location(read_table(spark, source_dir, "zone_lookup"))).write.mode(
+        "overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def read_zone_input(spark: SparkSession, path: str) -> DataFrame:
     """Read the zone input with its declared columns; a differing file schema is an error."""
     found = spark.read.parquet(path).schema
@@ -100,3 +125,13 @@ def dimension_tables_build(spark: SparkSession, source_dir: str, target: str | N
 # ---------------------------------------------------------------------------
 
 SILVER_TRIPS_BUILD_SQL = SILVER_WITH_FILE_KEYS_SQL
+
+FACT_TRIPS_BUILD_SQL = f"""WITH silver AS ({SILVER_WITH_FILE_KEYS_SQL})
+SELECT file_year, file_month,
+  CASE WHEN vendor_id IN (1, 2, 3) THEN vendor_id ELSE 3 END AS vendor_id,
+  CASE WHEN rate_code_id IN (1, 2, 3, 4, 5, 6, 99) THEN rate_code_id ELSE 99 END AS rate_code_id,
+  CASE WHEN payment_type_id BETWEEN 1 AND 6 THEN payment_type_id ELSE 5 END AS payment_type_id,
+  COALESCE((SELECT LocationID FROM zone_lookup WHERE LocationID = pickup_location_id), 264) AS pickup_location_id,
+  COALESCE((SELECT LocationID FROM zone_lookup WHERE LocationID = dropoff_location_id), 264) AS dropoff_location_id,
+  {", ".join(facts.FACT_COLUMNS[5:])}
+FROM silver WHERE is_valid_trip = 1 AND is_outlier = 0"""

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareway.operators import approx, clean, profile, quality
+from fareway.operators import approx, clean, duplicates, profile, quality
+from fareway.plans.silver import SILVER_SELECT_SQL
+from fareway.schemas import RAW_TRIP_COLUMNS
 from fareway.sources.tables import read_table
 
 
@@ -37,6 +39,11 @@ def bronze_month_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return profile.full_profile(raw_trips(spark, source_dir), by=("file_year", "file_month"))
 
 
+def repeated_trips_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Records sent more than once, per file month, and the clean revenue they count again."""
+    return duplicates.repeated_trips_by_month(raw_trips(spark, source_dir))
+
+
 def flag_file_year_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trips flagged when the pickup year differs from the file's year."""
     return clean.flag_file_year_mismatch(raw_trips(spark, source_dir))
@@ -70,3 +77,18 @@ FILE_YEAR_MISMATCH_BY_MONTH_SQL = """WITH f AS (
 SELECT file_year, file_month, count(*) AS trips, CAST(SUM(mis) AS BIGINT) AS mismatched,
   CAST(SUM(CASE WHEN mis = 1 AND valid = 1 THEN 1 ELSE 0 END) AS BIGINT) AS mismatched_valid
 FROM f GROUP BY file_year, file_month"""
+
+REPEATED_TRIPS_BY_MONTH_SQL = f"""WITH numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY {", ".join(RAW_TRIP_COLUMNS)} ORDER BY file_year, file_month) AS copy,
+    row_number() OVER (PARTITION BY {", ".join(RAW_TRIP_COLUMNS)}, file_year, file_month) AS copy_in_month
+  FROM (SELECT * REPLACE ({", ".join(f"{c} + 0.0 AS {c}" for c in ("trip_distance", "fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge", "total_amount", "congestion_surcharge", "Airport_fee"))}) FROM trip_records)
+), marked AS (
+  SELECT file_year, file_month, copy, copy_in_month,
+    min(copy) OVER (PARTITION BY {", ".join(RAW_TRIP_COLUMNS)}, file_year, file_month) AS first_copy,
+    {SILVER_SELECT_SQL} FROM numbered
+)
+SELECT file_year, file_month, count(*) AS trips, count(*) FILTER (copy = 1) AS new_records,
+  count(*) FILTER (copy_in_month = 1 AND first_copy > 1) AS repeated_earlier,
+  count(*) FILTER (copy_in_month > 1) AS repeated_within,
+  CAST(COALESCE(sum(total_amount) FILTER (copy > 1 AND is_valid_trip = 1 AND is_outlier = 0), 0) AS DECIMAL(20,2)) AS overcounted_revenue
+FROM marked GROUP BY file_year, file_month"""

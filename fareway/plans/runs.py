@@ -51,6 +51,16 @@ def month_load_status(spark: SparkSession, source_dir: str) -> DataFrame:
     return runlog.month_load_status(current_log(spark, source_dir))
 
 
+def outdated_months_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Published months by whether their last successful load still holds the newest file."""
+    return runlog.outdated_months(current_log(spark, source_dir), read_table(spark, source_dir, "source_files"))
+
+
+def source_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Months that the source leaves out of its range, with the requests that asked for them."""
+    return runlog.source_month_gaps(read_table(spark, source_dir, "source_files"), requests(spark, source_dir))
+
+
 def run_duration_stats(spark: SparkSession, source_dir: str) -> DataFrame:
     """Finished runs per pipeline and status with their duration range and mean."""
     return runlog.run_duration_stats(current_log(spark, source_dir))
