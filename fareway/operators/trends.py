@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators import dimensions as D
 from fareway.operators.clean import gold_filter
+from fareway.operators.star import add_labels
 
 LABEL_DIMENSIONS = ["pickup_borough", "payment_description", "vendor_name", "rate_description"]
 
@@ -24,20 +25,27 @@ def _unpivot(df: DataFrame, names: list[str], name_col: str, value_col: str, val
         f"__p.{name_col}", f"__p.{value_col}", *carry)
 
 
-def gold_label_mix(gold: DataFrame) -> DataFrame:
-    """Trips, share of all clean trips, mean fare and mean duration per (dimension, label)."""
-    rows = _unpivot(gold, LABEL_DIMENSIONS, "dimension", "label", "string",
-                    ["fare_amount", "trip_duration_mins"])
-    agg = rows.groupBy("dimension", "label").agg(
-        F.count(F.lit(1)).alias("trips"),
-        F.avg("fare_amount").alias("avg_fare"),
-        F.avg("trip_duration_mins").alias("avg_duration"),
+def gold_label_mix(silver: DataFrame, locations: DataFrame) -> DataFrame:
+    """Trips, share of all clean trips, mean fare and mean duration per (dimension, label).
+
+    Trips are summed by their four codes first; only those few sums are labelled and split by dimension.
+    """
+    codes = ["pickup_location_id", "payment_type_id", "vendor_id", "rate_code_id"]
+    sums = ["trips", "fares", "fare_trips", "minutes", "timed_trips"]
+    by_code = gold_filter(silver).groupBy(*codes).agg(
+        F.count("*").alias("trips"),
+        F.sum("fare_amount").alias("fares"), F.count("fare_amount").alias("fare_trips"),
+        F.sum("trip_duration_mins").alias("minutes"), F.count("trip_duration_mins").alias("timed_trips"),
     )
+    labelled = add_labels(by_code, silver.sparkSession, locations, tuple(LABEL_DIMENSIONS))
+    rows = _unpivot(labelled, LABEL_DIMENSIONS, "dimension", "label", "string", sums)
+    agg = rows.groupBy("dimension", "label").agg(*[F.sum(name).alias(name) for name in sums])
     # Each dimension's labels partition all clean trips, so the per-dimension
     # total over this small result is the gold row count.
     total = F.sum("trips").over(Window.partitionBy("dimension"))
-    return agg.select("dimension", "label", "trips", (F.col("trips") / total).alias("share"),
-                      "avg_fare", "avg_duration")
+    fare = F.try_divide(F.col("fares"), F.col("fare_trips").cast("decimal(20,0)")).cast("decimal(14,6)")
+    return agg.select("dimension", "label", "trips", (F.col("trips") / total).alias("share"), fare.alias("avg_fare"),
+                      F.try_divide(F.col("minutes"), F.col("timed_trips")).alias("avg_duration"))
 
 
 def zone_pair_trips(silver: DataFrame) -> DataFrame:

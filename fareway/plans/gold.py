@@ -49,7 +49,7 @@ def _gold(spark: SparkSession, source_dir: str, labels: tuple[str, ...]) -> Data
 
 def gold_label_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """Trips, share, mean fare and mean duration of clean trips per borough, payment, vendor and rate label."""
-    return trends.gold_label_mix(_gold(spark, source_dir, tuple(trends.LABEL_DIMENSIONS)))
+    return trends.gold_label_mix(silver(spark, source_dir), locations(spark, source_dir))
 
 
 def top_pickup_zones(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -28,15 +28,20 @@ def _keyed_raw(stream: DataFrame) -> DataFrame:
     return stream.withColumnRenamed("year", "file_year").withColumnRenamed("month", "file_month")
 
 
-def _for_each_batch(stream: DataFrame, checkpoint: str, step: Callable[[DataFrame, int], None]) -> None:
-    """Hand all files that arrived since the last run to ``step``, then stop."""
-    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
-     .trigger(availableNow=True).start().awaitTermination())
+def _for_changed_months(spark: SparkSession, landed_root: str, checkpoint: str, subfolder: str,
+                        step: Callable[[SparkSession, list[tuple[str, str]]], None]) -> None:
+    """Hand the months of all files that arrived since the last run to ``step``, then stop.
 
+    Only the folder names of the files are read, so it does not matter which types they store. All waiting files
+    form one batch: a month that arrives in many files is handed over once.
+    """
+    def changed(batch: DataFrame, _: int) -> None:
+        if months := sorted((r.year, r.month) for r in batch.distinct().collect()):  # as many as the calendar has
+            step(batch.sparkSession, months)
 
-def _months_in(batch: DataFrame) -> list[tuple[str, str]]:
-    """File months of a batch, known from its folders; as many as the calendar has at most."""
-    return sorted((r.year, r.month) for r in batch.select("year", "month").distinct().collect())
+    stream = landed_trips_stream(spark, landed_root, subfolder, ALL_FILES).select("year", "month")
+    (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(changed)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def incremental_silver(spark: SparkSession, landed_root: str, target: str, checkpoint: str,
@@ -44,14 +49,10 @@ def incremental_silver(spark: SparkSession, landed_root: str, target: str, check
     """Bring the silver table up to date with newly landed raw files.
 
     New files tell which months changed, and each of those is replaced from all its landed files. So month
-    rebuilds may write the same table, in any order, and a batch repeated after a failure changes nothing. All
-    waiting files form one batch: a month that arrives in many files is written once.
+    rebuilds may write the same table, in any order, and a batch repeated after a failure changes nothing.
     """
-    def refresh(batch: DataFrame, _: int) -> None:
-        if months := _months_in(batch):
-            rebuild_silver(batch.sparkSession, landed_root, months, target, subfolder)
-
-    _for_each_batch(landed_trips_stream(spark, landed_root, subfolder, ALL_FILES), checkpoint, refresh)
+    _for_changed_months(spark, landed_root, checkpoint, subfolder, lambda session, months: rebuild_silver(
+        session, landed_root, months, target, subfolder))
 
 
 def incremental_gold(spark: SparkSession, landed_root: str, zones: DataFrame, target: str, checkpoint: str,
@@ -61,12 +62,11 @@ def incremental_gold(spark: SparkSession, landed_root: str, zones: DataFrame, ta
     The newest file is looked up when a month is written, not taken from the batch, so neither the order of
     arrival nor a restart can bring an earlier version back.
     """
-    def refresh(batch: DataFrame, _: int) -> None:
-        if months := _months_in(batch):
-            raw = scan_newest_files(batch.sparkSession, landed_root, months, subfolder)
-            write_months(gold_of_silver(silver_of_landed(raw), zones), target, months)
+    def refresh(session: SparkSession, months: list[tuple[str, str]]) -> None:
+        raw = scan_newest_files(session, landed_root, months, subfolder)
+        write_months(gold_of_silver(silver_of_landed(raw), zones), target, months)
 
-    _for_each_batch(landed_trips_stream(spark, landed_root, subfolder, ALL_FILES), checkpoint, refresh)
+    _for_changed_months(spark, landed_root, checkpoint, subfolder, refresh)
 
 
 def quality_counts(spark: SparkSession, landed_root: str, target: str, checkpoint: str,
