@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -48,6 +49,11 @@ _SPACE = re.compile(r"\s+")
 _NAME = re.compile(r"[a-z]+")
 
 
+#: What a page's frame holds all of: the parts that may be its main text.
+_MAIN_TAGS = frozenset(("article", "main"))
+_FRAME_TAGS = frozenset(("div", "form", "section"))
+
+
 @dataclass
 class Block:
     """Text between two block borders, with the names of what it stands in and how much of it is links."""
@@ -63,21 +69,44 @@ class _Blocks(HTMLParser):
     def __init__(self, endless: frozenset[int] = frozenset()) -> None:
         super().__init__(convert_charrefs=True)
         self.endless = endless
-        self.open: list[tuple[str, frozenset[str]]] = []
+        self.elements: list[tuple[str, int, frozenset[str]]] = []  # tag, place of the parent (-1: none) and names
+        self.open: list[tuple[str, int]] = []  # tags and places in ``elements``
+        self.tags: Counter[str] = Counter()  # of the open elements
         self.skipped: list[tuple[str, int]] = []  # the open skipped elements and their numbers
         self.unended: set[int] = set()
         self.count = 0
         self.links = 0
         self.parts: list[str] = []
         self.linked = 0
-        self.blocks: list[Block] = []
+        self.found: list[tuple[str, int, int]] = []  # text, place of the element around it and linked characters
 
     def end_block(self) -> None:
         text = _SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.blocks.append(Block(text, frozenset().union(*(names for _, names in self.open)), self.linked))
+            self.found.append((text, self.open[-1][1] if self.open else -1, self.linked))
         self.parts, self.linked = [], 0
 
+    def blocks(self) -> list[Block]:
+        """The blocks, each with the names of all elements around it but the page's frame.
+
+        The frame's classes, such as ``has-sidebar``, tell of the page and not of the text in it. It is the body
+        and every plain element that holds all articles of the page and over half of its text.
+        """
+        size, mains = [0] * (len(self.elements) + 1), [0] * (len(self.elements) + 1)  # the last is the whole page
+        for text, around, _ in self.found:
+            size[around] += len(text)
+        for place in range(len(self.elements) - 1, -1, -1):
+            tag, parent, _ = self.elements[place]
+            size[parent] += size[place]
+            mains[parent] += mains[place] + (tag in _MAIN_TAGS)
+        names = [frozenset()] * (len(self.elements) + 1)
+        for place, (tag, parent, own) in enumerate(self.elements):
+            holds_all = mains[place] == mains[-1] > 0 and 2 * size[place] > size[-1]
+            if tag == "body" or tag in _FRAME_TAGS and holds_all:
+                own = frozenset((f"<{tag}>",)) - {"<form>"}
+            names[place] = names[parent] if own <= names[parent] else names[parent] | own
+        return [Block(text, names[around], linked) for text, around, linked in self.found]
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
             self.end_block()
@@ -90,7 +119,7 @@ class _Blocks(HTMLParser):
             self.handle_data(" ")
         if tag in EMPTY:
             return
-        if tag in _CLOSES_PARAGRAPH and any(name == "p" for name, _ in self.open):
+        if tag in _CLOSES_PARAGRAPH and self.tags["p"]:
             self.handle_endtag("p")
         if tag in ("li", "dt", "dd", "tr", "td", "th") and self.open and self.open[-1][0] == tag:
             self.handle_endtag(tag)
@@ -100,7 +129,9 @@ class _Blocks(HTMLParser):
                 names.update(_NAME.findall(value.lower()))
             elif key == "hidden" or key == "style" and value and "display:none" in value.replace(" ", ""):
                 names.add("hidden")
-        self.open.append((tag, frozenset(names)))
+        self.elements.append((tag, self.open[-1][1] if self.open else -1, frozenset(names)))
+        self.open.append((tag, len(self.elements) - 1))
+        self.tags[tag] += 1
         if tag in SKIPPED:
             self.skipped.append((tag, self.count))
             self.count += 1
@@ -109,9 +140,10 @@ class _Blocks(HTMLParser):
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.end_block()
-        if any(name == tag for name, _ in self.open):
+        if self.tags[tag]:
             while True:
                 name, _ = self.open.pop()
+                self.tags[name] -= 1
                 if name in SKIPPED:
                     _, number = self.skipped.pop()
                     if name != tag:
@@ -144,7 +176,7 @@ def page_blocks(html: str) -> list[Block]:
 
     page = read(frozenset())
     endless = page.unended.union(number for _, number in page.skipped)
-    return read(frozenset(endless)).blocks if endless else page.blocks
+    return (read(frozenset(endless)) if endless else page).blocks()
 
 
 def block_features(block: Block) -> list[str]:
