@@ -152,6 +152,7 @@ def _grouped_rows(documents: DataFrame, words: int, max_bits: int, key: str) ->
     groups = (
         firsts.join(linked.join(smallest, "component"), "fingerprint", "left")
         .select("fingerprint", F.coalesce("smallest", "first").alias("survivor"))
+        .checkpoint()  # Spark can only split the join below, where copies meet, if no aggregate shares its stage
     )
     return marked.join(groups, "fingerprint").select("row", "fingerprint", "survivor")
 

@@ -24,7 +24,9 @@ BLOCK_QUERIES = 256
 LEAF_ROWS = 256
 SCALE = 1024
 NEIGHBOURS = 10
-_GRID = 16
+#: Columns of the grid in which shards and query blocks meet: at least so many, and at most so many per core.
+GRID = 16
+GRID_PER_CORE = 8
 
 
 def scaled(vectors: np.ndarray, scale: int = SCALE) -> np.ndarray:
@@ -121,14 +123,16 @@ def nearest_neighbours(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOU
 
     Both tables have an integer id and an array of numbers, in this order. Null, non-finite and empty
     vectors take no part, and only vectors of one length are compared. Shards and query blocks meet in a
-    grid of ``_GRID`` columns, so a task gets one block and a share of the shards.
+    grid, so a task gets one block and a share of the shards; it grows with the shards until all cores have work.
     """
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    grid = max(GRID, min(-(-vectors.count() // SHARD_ROWS), GRID_PER_CORE * cores))
     width = F.col("width") > 0
-    shards = _packed(vectors, SHARD_ROWS, trees=True).where(width).withColumn("cell", F.pmod(F.xxhash64("data"), F.lit(_GRID)))
+    shards = _packed(vectors, SHARD_ROWS, trees=True).where(width).withColumn("cell", F.pmod(F.xxhash64("data"), F.lit(grid)))
     # At least one full block goes to each task; few partitions would otherwise make many small blocks.
     ordered = queries.repartitionByRange(max(1, -(-queries.count() // BLOCK_QUERIES)), queries.columns[0])
     blocks = _packed(ordered, BLOCK_QUERIES, trees=False).where(width).select(
-        "width", F.col("data").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(_GRID - 1)).cast("array<long>")).alias("cell")
+        "width", F.col("data").alias("block"), F.explode(F.sequence(F.lit(0), F.lit(grid - 1)).cast("array<long>")).alias("cell")
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import time
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,8 @@ def test_near_duplicates_of_rows_with_shared_or_missing_keys(spark):
     )
 
 
-def test_contamination_matches_brute_force(spark):
+@pytest.mark.parametrize("slice_windows", [decontamination.SLICE_WINDOWS, 9])
+def test_contamination_matches_brute_force(spark, slice_windows):
     rng = random.Random(3)
     items = [words(rng, n) for n in (14, 30, 4, 1, 0)]
     texts = [" ".join(words(rng, 40)) for _ in range(40)] + ODD_TEXTS
@@ -124,9 +126,9 @@ def test_contamination_matches_brute_force(spark):
                 if tuple(own[i : i + size]) in windows:
                     hit.update(range(i, i + size))
         expected[doc] = (len(own), len(hit))
-    found = decontamination.contamination_report(docs, benchmark).collect()
+    found = decontamination.contamination_report(docs, benchmark, slice_windows=slice_windows).collect()
     assert {r.doc_id: (r.n_words, r.n_hit) for r in found} == expected and len(found) == len(texts)
-    clean = decontamination.drop_contaminated(docs, benchmark)
+    clean = decontamination.drop_contaminated(docs, benchmark, slice_windows=slice_windows)
     assert clean.columns == docs.columns
     assert {r.doc_id for r in clean.collect()} == {d for d, (_, n) in expected.items() if not n}
 
@@ -246,6 +248,29 @@ def test_main_text_of_pages(spark):
     assert np.mean([a == b for a, b in labels]) > 0.98
 
 
+ARTICLE = "<article><h1>A title</h1><p>The first paragraph of the text.</p><p>And the second one.</p></article>"
+
+
+@pytest.mark.parametrize("html", [
+    f'<body class="single has-sidebar">{ARTICLE}',
+    f'<body class="post comments-open">{ARTICLE}<section class="comments"><h2>Comments</h2><p>I liked it, thanks.</p></section>',
+    f'<body><form id="page"><nav><a href="/">Home</a></nav>{ARTICLE}<footer>Imprint</footer></form>',
+    f'<div class="site has-sidebar comments-open"><header>Site</header>{ARTICLE}<aside>Other stories</aside></div>',
+    f'<aside class="related"><article><p>Read this other story, too.</p></article></aside>{ARTICLE}',
+])
+def test_articles_inside_page_wide_wrappers_stay(html):
+    blocks = page_text.page_blocks(html)
+    labels = page_text.default_field().label(blocks)
+    text = " ".join(b.text for b, main in zip(blocks, labels) if main)
+    assert text == "A title The first paragraph of the text. And the second one."
+
+
+def test_deep_pages_take_linear_time():
+    start = time.process_time()
+    assert len(page_text.page_blocks("<div>" * 16_000 + "<p>x" * 9)) == 9
+    assert time.process_time() - start < 3
+
+
 @pytest.mark.parametrize("html, text", [
     ("<head><title>x</title><body><article><p>All of it.</article>", "All of it."),
     ("<head><meta charset=utf-8><noscript><img src=a></noscript><title>x</title><article><p>All of it.</article>", "All of it."),
