@@ -73,14 +73,18 @@ def dim_location(raw_zones: DataFrame) -> DataFrame:
 
 def dimension_counts(spark: SparkSession, locations: DataFrame) -> DataFrame:
     """Row count of each dimension next to its expected count."""
-    parts = [
-        ("vendor", dim_vendor(spark)),
-        ("payment_type", dim_payment_type(spark)),
-        ("rate_code", dim_rate_code(spark)),
-        ("location", locations),
-    ]
+    return count_dimensions({
+        "vendor": dim_vendor(spark),
+        "payment_type": dim_payment_type(spark),
+        "rate_code": dim_rate_code(spark),
+        "location": locations,
+    })
+
+
+def count_dimensions(tables: dict[str, DataFrame]) -> DataFrame:
+    """Row count of each given dimension table next to its expected count."""
     out = None
-    for name, dim in parts:
+    for name, dim in tables.items():
         row = dim.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("dimension"),
             F.col("row_count"),

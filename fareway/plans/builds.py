@@ -113,8 +113,7 @@ def dimension_tables_build(spark: SparkSession, source_dir: str, target: str | N
     }
     for name, df in dims.items():
         df.coalesce(1).write.mode("overwrite").parquet(f"{target}/dim_{name}")
-    written = spark.read.parquet(f"{target}/dim_location")
-    counts = dimensions.dimension_counts(spark, written)
+    counts = dimensions.count_dimensions({name: spark.read.parquet(f"{target}/dim_{name}") for name in dims})
     for row in counts.where(F.col("row_count") != F.col("expected")).collect():
         log.warning("dimension %s has %s rows, expected %s", row.dimension, row.row_count, row.expected)
     return counts

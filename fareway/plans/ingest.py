@@ -149,17 +149,18 @@ def _context(spark: SparkSession, source_dir: str, target_root: str | None, log_
 
 def land_requested_months(spark: SparkSession, source_dir: str, target_root: str | None = None,
                           log_dir: str | None = None, sources: DataFrame | None = None,
-                          policy: RetryPolicy = RetryPolicy(), parallelism: int = BACKFILL_PARALLELISM) -> DataFrame:
+                          policy: RetryPolicy = RetryPolicy(), parallelism: int = BACKFILL_PARALLELISM,
+                          quarantine: str | None = None) -> DataFrame:
     """Land every month asked for by manual and backfill requests, once each.
 
-    Invalid requested months are quarantined with their request id; loaded
+    Invalid requested months are added to the ``quarantine`` folder with their request id; loaded
     months are SKIPPED; every other month gets one logged run.
     """
     ctx = _context(spark, source_dir, target_root, log_dir, sources, policy, "land_requested_months")
     if log_dir is None:
         append_events(read_table(spark, source_dir, "run_events"), ctx.log_dir)
     parsed = runlog.parse_load_requests(read_table(spark, source_dir, "load_requests"))
-    parsed.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{ctx.work_dir}/quarantine")
+    parsed.where(~F.col("is_valid")).write.mode("append").parquet(quarantine or f"{ctx.work_dir}/quarantine")
     asked = _save(parsed.where("is_valid").select("year", "month").distinct(), f"{ctx.work_dir}/asked")
     pending = _save(asked.join(runlog.loaded_months(ctx.run_log()), ["year", "month"], "left_anti"),
                     f"{ctx.work_dir}/pending")
@@ -219,14 +220,18 @@ def _ordered_loads(ctx: LoadContext, asks: DataFrame, order: list[str], keys: tu
 
 def backfill_months(spark: SparkSession, source_dir: str, target_root: str | None = None,
                     log_dir: str | None = None, sources: DataFrame | None = None,
-                    policy: RetryPolicy = RetryPolicy(), parallelism: int = BACKFILL_PARALLELISM) -> DataFrame:
-    """Load the months of every backfill request in request order; safe to rerun."""
+                    policy: RetryPolicy = RetryPolicy(), parallelism: int = BACKFILL_PARALLELISM,
+                    quarantine: str | None = None) -> DataFrame:
+    """Load the months of every backfill request in request order; safe to rerun.
+
+    Invalid months are added to the ``quarantine`` folder.
+    """
     ctx = _context(spark, source_dir, target_root, log_dir, sources, policy, "backfill_months")
     if log_dir is None:
         append_events(read_table(spark, source_dir, "run_events"), ctx.log_dir)
     requests = read_table(spark, source_dir, "load_requests").where(F.col("kind") == "backfill")
     parsed = runlog.parse_load_requests(requests)
-    parsed.where(~F.col("is_valid")).write.mode("overwrite").parquet(f"{ctx.work_dir}/quarantine")
+    parsed.where(~F.col("is_valid")).write.mode("append").parquet(quarantine or f"{ctx.work_dir}/quarantine")
     asks = (parsed.where("is_valid").select("request_id", "year", "month").distinct()
             .join(requests.select("request_id", "requested_at"), "request_id"))
     out = _ordered_loads(ctx, asks, ["requested_at", "request_id"], ("request_id",), BACKFILL_PIPELINE,

@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.session import new_work_dir
-from fareway.sources.trips import DEFAULT_SUBFOLDER
+from fareway.sources.trips import DEFAULT_SUBFOLDER, landed_months
 
 CHUNK_BYTES = 8 * 1024 * 1024
+FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def _ship_by_value() -> None:
@@ -157,8 +158,10 @@ def copy_with_retries(spark: SparkSession, manifest: DataFrame, policy: RetryPol
             "copy_key", "url", "fetch_url", "target")
     passes = spark.read.parquet(*done_paths)
     successes = passes.where(F.col("ok"))
-    last = spark.read.parquet(done_paths[-1]).where(~F.col("ok"))
-    return successes.unionByName(last)
+    # What went wrong first says more than what the last retry met.
+    first = spark.read.parquet(done_paths[0]).select("copy_key", F.col("error").alias("first_error"))
+    failures = spark.read.parquet(done_paths[-1]).where(~F.col("ok")).join(first, "copy_key")
+    return successes.unionByName(failures.withColumn("error", F.col("first_error")).drop("first_error"))
 
 
 def land_files(spark: SparkSession, manifest: DataFrame, target_root: str,
@@ -198,8 +201,9 @@ def audit_landed_files(spark: SparkSession, target_root: str, sources: DataFrame
     """
     root = target_root.rstrip("/")
     mid = f"/{subfolder}" if subfolder else ""
-    landed = (spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet")
-              .load(f"{root}/year=*/month=*{mid}")
+    folders = f"{root}/year=*/month=*{mid}" if landed_months(spark, root, subfolder) else []
+    landed = (spark.read.format("binaryFile").schema(FILE_LISTING).option("pathGlobFilter", "*.parquet")
+              .load(folders)
               .select(F.regexp_extract("path", r"/year=([^/]+)/", 1).alias("year"),
                       F.regexp_extract("path", r"/month=([^/]+)/", 1).alias("month"),
                       F.regexp_extract("path", r"([^/]+)$", 1).alias("file_name"),

@@ -7,7 +7,7 @@ loses a trip. Two jobs must not write the same month at the same time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEYS = ("file_year", "file_month")
@@ -20,17 +20,14 @@ def write_months(df: DataFrame, target: str, months: list[tuple[str, str]] | Non
     Rows are dealt by month, in parts of the session's advisory size, so a month has few files and a large month
     still several tasks.
     """
-    seen = Observation()
-    if months:
-        found = [F.count_if((F.col(KEYS[0]) == y) & (F.col(KEYS[1]) == m)).alias(f"{y}-{m}") for y, m in months]
-        df = df.observe(seen, *found)
     (df.hint("rebalance", *KEYS).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
      .partitionBy(*KEYS)
      .parquet(target))
-    for year, month in months or []:
-        if not seen.get[f"{year}-{month}"]:
+    if months:
+        written = {tuple(row) for row in df.select(*KEYS).distinct().collect()}  # reads no column but what filters need
+        for year, month in set(months) - written:
             nothing = df.drop(*KEYS).limit(0)
             nothing.write.mode("overwrite").parquet(f"{target.rstrip('/')}/file_year={year}/file_month={month}")
 

@@ -7,7 +7,7 @@ import os
 import pytest
 
 from compare import assert_same_rows
-from fareway.plans import raw, runs, silver
+from fareway.plans import builds, raw, runs, silver
 
 CASES = {
     "cast_identifiers": (silver.cast_identifiers, silver.CAST_IDENTIFIERS_SQL),
@@ -32,6 +32,8 @@ CASES = {
     "zone_pair_trips": (silver.zone_pair_trips, silver.ZONE_PAIR_TRIPS_SQL),
     "flag_file_year_mismatch": (raw.flag_file_year_mismatch, raw.FLAG_FILE_YEAR_MISMATCH_SQL),
     "file_year_mismatch_by_month": (raw.file_year_mismatch_by_month, raw.FILE_YEAR_MISMATCH_BY_MONTH_SQL),
+    "repeated_trips_by_month": (raw.repeated_trips_by_month, raw.REPEATED_TRIPS_BY_MONTH_SQL),
+    "fact_trips_build": (builds.fact_trips_build, builds.FACT_TRIPS_BUILD_SQL),
     "run_log_state": (runs.run_log_state, runs.RUN_LOG_STATE_SQL),
     "parse_load_requests": (runs.parse_load_requests, runs.PARSE_LOAD_REQUESTS_SQL),
     "months_loaded": (runs.months_loaded, runs.MONTHS_LOADED_SQL),
