@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fareway.functions.months import clean_month, clean_year, pad_one_digit
@@ -36,6 +36,23 @@ def fold_events(events: DataFrame) -> DataFrame:
     return events.groupBy("run_id").agg(start.alias("start"), end.alias("end"))
 
 
+def live_events(events: DataFrame) -> DataFrame:
+    """Each run's start and last end, as whole events; repeated and overruled events go.
+
+    Folding the result, alone or with later events, gives the same run log as folding all events: the fields that
+    decide come first in the same order as in :func:`fold_events`.
+    """
+    def whole(first: list[str]) -> Column:
+        return F.struct("seq", *first, *[c for c in RUN_EVENT_COLUMNS[2:] if c not in first])
+
+    folded = events.groupBy(F.col("run_id").alias("__run")).agg(
+        F.min(F.when(F.col("seq") == 0, whole(START_FIELDS))).alias("start"),
+        F.max(F.when(F.col("seq") >= 1, whole(END_FIELDS))).alias("end"))
+    kept = [F.when(F.col(e).isNotNull(), F.struct(F.col("__run").alias("run_id"), *[F.col(e)[c].alias(c) for c in RUN_EVENT_COLUMNS[1:]]))
+            for e in ("start", "end")]
+    return folded.select(F.explode(F.array_compact(F.array(*kept))).alias("event")).select("event.*")
+
+
 def state_from_folded(folded: DataFrame) -> DataFrame:
     """Current state of each run that has a start; ends without a start are ignored."""
     s, e = F.col("start"), F.col("end")
@@ -266,6 +283,51 @@ def outdated_months(run_log: DataFrame, sources: DataFrame) -> DataFrame:
     return published.join(loaded, ["year", "month"], "left").withColumn("state", state)
 
 
+def failure_causes(run_log: DataFrame) -> DataFrame:
+    """Failed runs by the error code in their message, with the months each code hit and those still not loaded.
+
+    Runs are first counted by month, code and status, so that telling which months are loaded takes a window over
+    those few counts and not another pass over the log.
+    """
+    message = F.col("error_message")
+    code = F.when(message.contains("ErrorCode="), F.regexp_extract(message, "ErrorCode=([^,]*)", 1))
+    year, month = clean_year(F.col("p_year")), clean_month(F.col("p_month"))
+    valid = F.when(year.isNotNull() & month.isNotNull(), F.concat(year, month))
+    counts = run_log.groupBy(
+        valid.alias("month"), "status", F.when(F.col("status") == FAILED, code).alias("error_code"),
+    ).agg(F.count("*").alias("runs"), F.min("end_time").alias("first"), F.max("end_time").alias("last"))
+    is_loaded = F.coalesce(F.bool_or(F.col("status") == SUCCESS).over(Window.partitionBy("month")), F.lit(False))
+    return counts.withColumn("is_loaded", is_loaded).where(F.col("status") == FAILED).groupBy("error_code").agg(
+        F.sum("runs").alias("failed_runs"),
+        F.min("first").alias("first_failed"),
+        F.max("last").alias("last_failed"),
+        F.count("month").alias("months"),
+        F.count(F.when(~F.col("is_loaded"), F.col("month"))).alias("months_not_loaded"),
+    )
+
+
+def months_to_reload(run_log: DataFrame, landed: DataFrame, sources: DataFrame) -> DataFrame:
+    """Months the log calls loaded whose file is ``missing`` or, at the source, newer: ``outdated``.
+
+    ``landed`` holds (year, month) of the raw layer, ``sources`` one published file a month.
+    """
+    runs = valid_months(run_log.where(F.col("status") == SUCCESS), "p_year", "p_month")
+    loaded = runs.groupBy("year", "month").agg(F.max("start_time").alias("last_loaded"))
+    known = loaded.join(landed.withColumn("is_landed", F.lit(True)), ["year", "month"], "left").join(
+        sources.select("year", "month", "last_modified"), ["year", "month"], "left")
+    reason = F.when(F.col("is_landed").isNull(), "missing").when(F.col("last_modified") > F.col("last_loaded"), "outdated")
+    return known.select("year", "month", reason.alias("reason")).where("reason IS NOT NULL")
+
+
+def newest_sources(sources: DataFrame) -> DataFrame:
+    """Of the published files of each valid month, the last modified one; of equals, the one with the lowest url."""
+    offered = valid_months(sources.where("http_status = 200"), "year", "month")
+    age = F.expr("TIMESTAMP_NTZ'9999-12-31 00:00:00' - last_modified")
+    rest = [c for c in offered.columns if c not in ("year", "month", "url")]
+    best = F.min(F.struct(F.col("last_modified").isNull(), age, "url", F.struct(*rest).alias("rest")))
+    return offered.groupBy("year", "month").agg(best.alias("best")).select("year", "month", "best.url", "best.rest.*")
+
+
 def valid_months(df: DataFrame, year: str, month: str) -> DataFrame:
     """The rows with a valid month, held in ``year`` and ``month`` as zero-padded text."""
     keys = df.select(clean_year(F.col(year)).alias("__year"), clean_month(F.col(month)).alias("__month"), "*").where(

@@ -58,6 +58,22 @@ def zone_pair_trips(silver: DataFrame) -> DataFrame:
     )
 
 
+def zone_demand_profile(silver: DataFrame) -> DataFrame:
+    """Clean trips, mean fare and mean duration per pickup zone, weekday (Monday is 1) and hour.
+
+    Trips without a pickup time have no hour and are left out; a NULL zone is its own group.
+    """
+    return gold_filter(silver).where(F.col("pickup_datetime").isNotNull()).groupBy(
+        "pickup_location_id",
+        (F.weekday("pickup_datetime") + 1).alias("weekday"),
+        F.hour("pickup_datetime").alias("hour"),
+    ).agg(
+        F.count("*").alias("trips"),
+        F.try_divide(F.sum("fare_amount").cast("double"), F.count("fare_amount")).alias("avg_fare"),
+        F.avg("trip_duration_mins").alias("avg_duration"),
+    )
+
+
 def top_pickup_zones(silver: DataFrame, locations: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` pickup zones with the most clean trips (ties by id), with names."""
     counts = (gold_filter(silver).where(F.col("pickup_location_id").isNotNull())

@@ -27,6 +27,7 @@ from fareway.operators.windows import window_keys
 from fareway.schemas import RUN_EVENT_SCHEMA
 from fareway.session import new_work_dir
 from fareway.sources.landing import RetryPolicy, copy_with_retries, target_path
+from fareway.sources.merged import read_merged
 from fareway.sources.tables import read_table
 from fareway.sources.trips import DEFAULT_SUBFOLDER
 
@@ -53,7 +54,7 @@ class LoadContext:
     policy: RetryPolicy = RetryPolicy()
 
     def events(self) -> DataFrame:
-        return self.spark.read.schema(RUN_EVENT_SCHEMA).parquet(self.log_dir)
+        return read_merged(self.spark, self.log_dir, RUN_EVENT_SCHEMA)
 
     def run_log(self) -> DataFrame:
         return runlog.run_log_current(self.events())

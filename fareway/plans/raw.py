@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fareway.operators import approx, clean, duplicates, profile, quality
+from fareway.operators import approx, changes, clean, duplicates, profile, quality
 from fareway.plans.silver import SILVER_SELECT_SQL
 from fareway.schemas import RAW_TRIP_COLUMNS
 from fareway.sources.tables import read_table
@@ -44,6 +44,11 @@ def repeated_trips_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return duplicates.repeated_trips_by_month(raw_trips(spark, source_dir))
 
 
+def profile_shift_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far each month's raw values have moved from the month whose profile set the cleaning rules."""
+    return changes.profile_shift(raw_trips(spark, source_dir))
+
+
 def flag_file_year_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Raw trips flagged when the pickup year differs from the file's year."""
     return clean.flag_file_year_mismatch(raw_trips(spark, source_dir))
@@ -92,3 +97,19 @@ SELECT file_year, file_month, count(*) AS trips, count(*) FILTER (copy = 1) AS n
   count(*) FILTER (copy_in_month > 1) AS repeated_within,
   CAST(COALESCE(sum(total_amount) FILTER (copy > 1 AND is_valid_trip = 1 AND is_outlier = 0), 0) AS DECIMAL(20,2)) AS overcounted_revenue
 FROM marked GROUP BY file_year, file_month"""
+
+PROFILE_SHIFT_REPORT_SQL = f"""WITH cells AS ({" UNION ALL ".join(
+    f"SELECT file_year, file_month, '{c}' AS column_name, CAST({c} AS DOUBLE) + 0.0 AS v FROM trip_records" for c in changes.RULED_COLUMNS)}),
+totals AS (SELECT file_year, file_month, column_name, count(*) AS trips, count(v) AS filled FROM cells GROUP BY ALL),
+base AS (SELECT column_name, v, count(*) AS n FROM cells WHERE file_year = '2024' AND file_month = '01' AND v IS NOT NULL GROUP BY ALL),
+points AS (
+  SELECT file_year, file_month, column_name, v, count(*) AS n, 0 AS base_n FROM cells WHERE v IS NOT NULL GROUP BY ALL
+  UNION ALL SELECT file_year, file_month, column_name, v, 0, n FROM totals JOIN base USING (column_name)),
+running AS (
+  SELECT file_year, file_month, column_name,
+    sum(n) OVER w / sum(n) OVER m AS share, sum(base_n) OVER w / sum(base_n) OVER m AS base_share
+  FROM points WINDOW m AS (PARTITION BY file_year, file_month, column_name), w AS (m ORDER BY v RANGE UNBOUNDED PRECEDING))
+SELECT file_year, file_month, column_name, (trips - filled) / trips AS null_share,
+  (SELECT max(abs(share - base_share)) FROM running r WHERE r.file_year = t.file_year AND r.file_month = t.file_month
+     AND r.column_name = t.column_name) AS value_shift
+FROM totals t"""

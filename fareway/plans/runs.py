@@ -56,6 +56,11 @@ def outdated_months_report(spark: SparkSession, source_dir: str) -> DataFrame:
     return runlog.outdated_months(current_log(spark, source_dir), read_table(spark, source_dir, "source_files"))
 
 
+def failure_causes_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Failed loads by error code, with the months each code hit and those still not loaded."""
+    return runlog.failure_causes(current_log(spark, source_dir))
+
+
 def source_month_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """Months that the source leaves out of its range, with the requests that asked for them."""
     return runlog.source_month_gaps(read_table(spark, source_dir, "source_files"), requests(spark, source_dir))
@@ -207,3 +212,11 @@ SELECT run_id, pipeline_name, p_year, p_month, p_day, start_time,
   CAST(floor((epoch(latest.t) - epoch(start_time)) / 3600) AS BIGINT) AS hours_running
 FROM run_log, latest
 WHERE status = 'RUNNING' AND floor((epoch(latest.t) - epoch(start_time)) / 3600) > 24"""
+
+FAILURE_CAUSES_REPORT_SQL = f"""WITH {RUN_LOG_SQL.strip()},
+  keyed AS (SELECT *, {_year('p_year')} || {_month('p_month')} AS month FROM run_log)
+SELECT CASE WHEN contains(error_message, 'ErrorCode=') THEN regexp_extract(error_message, 'ErrorCode=([^,]*)', 1) END AS error_code,
+  count(*) AS failed_runs, min(end_time) AS first_failed, max(end_time) AS last_failed, count(DISTINCT month) AS months,
+  count(DISTINCT CASE WHEN month NOT IN (SELECT month FROM keyed WHERE status = 'SUCCESS' AND month IS NOT NULL) THEN month END)
+    AS months_not_loaded
+FROM keyed WHERE status = 'FAILED' GROUP BY 1"""

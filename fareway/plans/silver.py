@@ -123,6 +123,11 @@ def zone_pair_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return trends.zone_pair_trips(silver(spark, source_dir))
 
 
+def zone_demand_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Clean trips and means per pickup zone, weekday and hour."""
+    return trends.zone_demand_profile(silver(spark, source_dir))
+
+
 def approx_distinct_zone_pairs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Clean trips per file month with the estimated number of distinct pickup-dropoff zone pairs."""
     return approx.approx_distinct_zone_pairs(silver(spark, source_dir, keep_file_keys=True))
@@ -259,3 +264,8 @@ SELECT pickup_location_id, dropoff_location_id, count(*) AS trips,
   avg(trip_duration_mins) AS avg_duration
 FROM silver WHERE is_valid_trip = 1 AND is_outlier = 0
 GROUP BY pickup_location_id, dropoff_location_id"""
+
+ZONE_DEMAND_PROFILE_SQL = f"""{_SILVER}
+SELECT pickup_location_id, CAST(isodow(pickup_datetime) AS INTEGER) AS weekday, CAST(hour(pickup_datetime) AS INTEGER) AS hour,
+  count(*) AS trips, CAST(sum(fare_amount) AS DOUBLE) / count(fare_amount) AS avg_fare, avg(trip_duration_mins) AS avg_duration
+FROM silver WHERE is_valid_trip = 1 AND is_outlier = 0 AND pickup_datetime IS NOT NULL GROUP BY ALL"""

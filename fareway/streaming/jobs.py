@@ -20,7 +20,7 @@ from fareway.operators.quality import summary_measures
 from fareway.operators.runlog import fold_events, state_from_folded
 from fareway.plans.refresh import gold_of_silver, rebuild_silver, silver_of_landed
 from fareway.sources.month_tables import write_months
-from fareway.streaming.sinks import epoch_writer, read_latest_per_key
+from fareway.streaming.sinks import keep_latest, read_latest_per_key
 from fareway.streaming.sources import ALL_FILES, landed_trips_stream, run_events_stream
 from fareway.sources.trips import DEFAULT_SUBFOLDER, scan_newest_files
 
@@ -75,12 +75,7 @@ def quality_counts(spark: SparkSession, landed_root: str, target: str, checkpoin
     silver = to_silver(_keyed_raw(landed_trips_stream(spark, landed_root, subfolder)),
                        keep=("file_year", "file_month"))
     agg = silver.groupBy("file_year", "file_month").agg(*summary_measures())
-    (agg.writeStream.outputMode("update")
-     .option("checkpointLocation", checkpoint)
-     .foreachBatch(epoch_writer(target))
-     .trigger(availableNow=True)
-     .start()
-     .awaitTermination())
+    keep_latest(agg, ["file_year", "file_month"], target, checkpoint)
 
 
 def windowed_trip_counts(spark: SparkSession, landed_root: str, target: str, checkpoint: str,
@@ -102,12 +97,7 @@ def windowed_trip_counts(spark: SparkSession, landed_root: str, target: str, che
         F.sum("is_valid_trip").cast("bigint").alias("valid_trips"),
         F.sum("is_outlier").cast("bigint").alias("outlier_trips"),
     )
-    (agg.writeStream.outputMode("update")
-     .option("checkpointLocation", checkpoint)
-     .foreachBatch(epoch_writer(target))
-     .trigger(availableNow=True)
-     .start()
-     .awaitTermination())
+    keep_latest(agg, ["window_start"], target, checkpoint)
 
 
 def read_quality_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -131,12 +121,7 @@ def run_log_state_stream(spark: SparkSession, events_folder: str, target: str, c
     batch writes only the runs it changed.
     """
     folded = fold_events(run_events_stream(spark, events_folder))
-    (folded.writeStream.outputMode("update")
-     .option("checkpointLocation", checkpoint)
-     .foreachBatch(epoch_writer(target))
-     .trigger(availableNow=True)
-     .start()
-     .awaitTermination())
+    keep_latest(folded, ["run_id"], target, checkpoint)
 
 
 def read_run_log_state(spark: SparkSession, target: str) -> DataFrame:

@@ -33,6 +33,9 @@ CASES = {
     "flag_file_year_mismatch": (raw.flag_file_year_mismatch, raw.FLAG_FILE_YEAR_MISMATCH_SQL),
     "file_year_mismatch_by_month": (raw.file_year_mismatch_by_month, raw.FILE_YEAR_MISMATCH_BY_MONTH_SQL),
     "repeated_trips_by_month": (raw.repeated_trips_by_month, raw.REPEATED_TRIPS_BY_MONTH_SQL),
+    "profile_shift_report": (raw.profile_shift_report, raw.PROFILE_SHIFT_REPORT_SQL),
+    "zone_demand_profile": (silver.zone_demand_profile, silver.ZONE_DEMAND_PROFILE_SQL),
+    "failure_causes_report": (runs.failure_causes_report, runs.FAILURE_CAUSES_REPORT_SQL),
     "fact_trips_build": (builds.fact_trips_build, builds.FACT_TRIPS_BUILD_SQL),
     "run_log_state": (runs.run_log_state, runs.RUN_LOG_STATE_SQL),
     "parse_load_requests": (runs.parse_load_requests, runs.PARSE_LOAD_REQUESTS_SQL),
