@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from fareway.operators.clean import to_silver
 from fareway.schemas import RAW_TRIP_COLUMNS
+from fareway.session import ensure_checkpoint_dir
 
 KEYS = ("file_year", "file_month")
 
@@ -44,6 +45,8 @@ def profile_shift(raw: DataFrame, columns: list[str] = RULED_COLUMNS, base: tupl
     """
     values = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns]))
     counts = raw.select(*KEYS, values.alias("v")).groupBy(*KEYS, "v.column_name", "v.value").agg(F.count("*").alias("n"))
+    ensure_checkpoint_dir(raw.sparkSession)
+    counts = counts.checkpoint()  # all further steps start from here, so the trips are read once
     month, present = [*KEYS, "column_name"], F.col("value").isNotNull()
     totals = counts.groupBy(*month).agg(
         F.sum("n").alias("trips"), F.coalesce(F.sum(F.when(present, F.col("n"))), F.lit(0)).alias("filled"))
