@@ -184,13 +184,40 @@ def training_order(documents: DataFrame, schedules=default_schedules, key: str =
     return copies.orderBy("__position", "__key").select("__row.*")
 
 
+def words_before(placed: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Put all copies in training order and add ``starts``: the words that the run has read before each copy.
+
+    ``placed`` has a unique key, ``size`` and ``positions``. Copies are ordered within stretches of the run that hold
+    about 5,000 of them, and each stretch starts where the words of those before it end.
+    """
+    copies = placed.select(key, "size", F.explode("positions").alias("__position"))
+    stretches = max(1, -(-(placed.agg(F.sum(F.size("positions"))).first()[0] or 0) // RUN_ROWS))
+    copies = copies.withColumn("__stretch", F.floor(F.col("__position") * stretches))
+    earlier = Window.orderBy("__stretch").rowsBetween(Window.unboundedPreceding, -1)  # one row a stretch
+    offsets = (
+        copies.groupBy("__stretch")
+        .agg(F.sum("size").alias("__words"))
+        .select("__stretch", F.coalesce(F.sum("__words").over(earlier), F.lit(0)).alias("__before"))
+    )
+    within = Window.partitionBy("__stretch").orderBy("__position", key)
+    through = F.sum("size").over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    started = copies.withColumn("__through", through).join(offsets, "__stretch")
+    start = F.col("__before") + F.col("__through") - F.col("size")
+    starts = started.groupBy(key).agg(F.sort_array(F.collect_list(start)).alias("starts"))
+    empty = F.array().cast("array<bigint>")
+    return placed.join(starts, key, "left").withColumn("starts", F.coalesce("starts", empty))
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What a mix as large as the corpus takes of each document, by sources weighted 5, 2 and 1 in turn."""
+    """What a mix as large as the corpus takes of each document and when, by sources weighted 5, 2 and 1 in turn."""
     sized = read_table(spark, source_dir, "documents").select(
         "doc_id", "source", word_count(F.col("text")).alias("size")
     )
     ensure_checkpoint_dir(spark)
     sized = sized.checkpoint()  # three numbers a document, so that texts are read and counted once
     placed = assign_positions(sized, plan_mix(sized))
-    taken = (F.size("positions") * F.col("size")).alias("taken")
-    return placed.select("doc_id", "size", "source_size", "target", taken, "source", "positions")
+    numbered = placed.withColumn("__row", F.struct("doc_id", F.monotonically_increasing_id())).checkpoint()
+    taken = (F.size("starts") * F.col("size")).alias("taken")
+    return words_before(numbered, "__row").select(
+        "doc_id", "size", "source_size", "target", taken, "source", "positions", "starts"
+    )

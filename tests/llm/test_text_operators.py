@@ -163,6 +163,19 @@ def test_mix_meets_targets_and_keeps_columns(spark):
     assert mixing.training_order(docs.limit(0)).count() == 0
 
 
+def test_mix_puts_all_copies_in_training_order(spark, scratch):
+    rng = random.Random(6)
+    texts = [" ".join(words(rng, rng.randint(0, 40))) for _ in range(6000)] + ODD_TEXTS[:4]
+    documents(spark, texts, ("a", "a", "a", "b", None)).write.parquet(f"{scratch}/documents.parquet")
+    rows = mixing.source_mix(spark, scratch).collect()
+    copies = sorted((p, r.doc_id, r.size, s) for r in rows for p, s in zip(r.positions, r.starts, strict=True))
+    read = 0
+    for _, _, size, start in copies:
+        assert start == read
+        read += size
+    assert len(rows) == len(texts) and len(copies) > mixing.RUN_ROWS and read == sum(r.taken for r in rows)
+
+
 def test_packing_fills_best_and_loses_no_token(spark):
     assert best(packing.best_fit_decreasing([5, 7, 3, 5], 10), [5, 7, 3, 5]) == [[3, 7], [5, 5]]
     ranks = packing.read_tokenizer()
