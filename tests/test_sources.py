@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from builders import trip, trips_df
 from fareway.sources import partitions, trips, zones
@@ -110,3 +111,19 @@ def test_empty_root_reads_as_no_rows(spark, scratch):
     assert trips.landed_months(spark, scratch) == []
     out = trips.scan_months_with_type_drift(spark, scratch)
     assert out.schema == trips.LANDED_SCHEMA and out.count() == 0
+
+
+@pytest.mark.parametrize("write", [partitions.write_month_partitions])
+def test_month_writes_keep_folders_open_instead_of_sorting(spark, scratch, monkeypatch, write):
+    name, plain, during = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+    before = spark.conf.get(name)
+
+    def parquet(self, path, *args, **kwargs):
+        during.append(int(spark.conf.get(name)))
+        return plain(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    months = [f"{i % 12 + 1:02d}" for i in range(48)]
+    write(trips_df(spark, [trip(file_month=m) for m in months]).coalesce(1), scratch)
+    assert during and min(during) >= 24 and spark.conf.get(name) == before
+    assert spark.read.parquet(scratch).count() == len(months)
