@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.session import open_folder_writers
+
 KEYS = ("file_year", "file_month")
 MAX_RECORDS_PER_FILE = 5_000_000
 
@@ -20,11 +22,12 @@ def write_months(df: DataFrame, target: str, months: list[tuple[str, str]] | Non
     Rows are dealt by month, in parts of the session's advisory size, so a month has few files and a large month
     still several tasks.
     """
-    (df.hint("rebalance", *KEYS).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic")
-     .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
-     .partitionBy(*KEYS)
-     .parquet(target))
+    with open_folder_writers(df.sparkSession):
+        (df.hint("rebalance", *KEYS).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
+         .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+         .partitionBy(*KEYS)
+         .parquet(target))
     if months:
         written = {tuple(row) for row in df.select(*KEYS).distinct().collect()}  # reads no column but what filters need
         for year, month in set(months) - written:

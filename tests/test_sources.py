@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from builders import trip, trips_df
-from fareway.sources import partitions, trips, zones
+from fareway.sources import month_tables, partitions, trips, zones
 from fareway.schemas import ZONE_CSV_SCHEMA
 
 
@@ -113,7 +113,7 @@ def test_empty_root_reads_as_no_rows(spark, scratch):
     assert out.schema == trips.LANDED_SCHEMA and out.count() == 0
 
 
-@pytest.mark.parametrize("write", [partitions.write_month_partitions])
+@pytest.mark.parametrize("write", [partitions.write_month_partitions, month_tables.write_months])
 def test_month_writes_keep_folders_open_instead_of_sorting(spark, scratch, monkeypatch, write):
     name, plain, during = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
     before = spark.conf.get(name)
