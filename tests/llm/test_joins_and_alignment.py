@@ -57,6 +57,22 @@ def test_similar_documents_of_repeated_keyless_and_no_rows(spark):
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_candidates_travel_in_less_room_than_their_hashes(spark, monkeypatch):
+    rng, sent, links = random.Random(3), [], shingle_join._links
+    base = [rng.choice("abcdefgh") + rng.choice("uvwxyz") for _ in range(400)]
+    texts = [" ".join(base[:i] + ["new"] + base[i + 1:]) for i in range(0, 60, 10)]
+
+    def watched(candidates, *args):
+        sent.extend(candidates.drop("firsts").collect())
+        return links(candidates, *args)
+
+    monkeypatch.setattr(shingle_join, "_links", watched)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.component_id for r in shingle_join.similar_documents(docs).collect()} == {0}
+    hashes = 8 * max(len(shingle_join.shingle_hashes(t.encode())) for t in texts)
+    assert len(sent) == len(texts) and all(len(r[-1]) < hashes / 2 for r in sent)
+
+
 def clusters_by_brute_force(rows: list[tuple[int, list[int]]], count: int, rounds: int) -> dict:
     rows = sorted(rows, key=lambda r: (hashlib.sha256(f"1:{r[0]}".encode()).hexdigest(), r[1]))
     centroids = [list(v) for _, v in rows[:count]]
