@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 
 from builders import trip, trips_df
-from fareway.operators import runlog
+from fareway.operators import duplicates, runlog
 from fareway.plans import builds, gold, raw
 from fareway.schemas import LOAD_REQUEST_SCHEMA, SOURCE_FILE_SCHEMA, ZONE_CSV_SCHEMA
 
@@ -109,6 +109,15 @@ def test_repeated_records(spark, scratch):
         ("2024", "01", 5, 3, 0, 2, Decimal("21.20")), ("2024", "02", 3, 1, 2, 0, Decimal("42.40"))}
 
 
+def test_repeated_records_get_more_tasks_with_more_rows(spark):
+    often, months = [trip(file_month=m) for m in ("01", "02") for _ in range(20)], [trip(file_month="02", VendorID=i) for i in range(10)]
+    report = duplicates.repeated_trips_by_month(trips_df(spark, often + months).repartition(3), rows_per_task=5)
+    assert rows(report) == {("2024", "01", 20, 1, 0, 19, Decimal("402.80")), ("2024", "02", 30, 9, 1, 20, Decimal("445.20"))}
+    plan = report._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    dealt = [line for line in plan.splitlines() if "REPARTITION_BY_NUM" in line and "record#" in line]
+    assert len(dealt) == 2 and all(", 10)" in line for line in dealt)
+
+
 def test_outdated_months_and_source_gaps(spark):
     files = [("a", "2024", "01", 200, 1, T(2024, 2, 1)), ("b", "2024", "02", 200, 1, T(2024, 3, 5)), ("c", "2024", "3", 404, None, None),
              ("c2", "2024", "03", 403, None, None), ("d", "2024", "05", 200, 1, None), ("e", "2024", "06", 200, 1, T(2024, 7, 1)),
