@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from builders import trip, trips_df
@@ -55,6 +56,22 @@ def test_incremental_silver_restart_and_late_file(spark, scratch):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+def test_the_stream_writes_months_without_sorting_them(spark, scratch, monkeypatch):
+    plain, during = DataFrameWriter.parquet, []
+
+    def parquet(self, path, *args, **kwargs):  # a batch has a session of its own
+        during.append(int(self._spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        return plain(self, path, *args, **kwargs)
+
+    root, target, ckpt = (os.path.join(scratch, p) for p in ("landed", "silver", "ckpt"))
+    for month in ("01", "02"):
+        _land(spark, root, "2024", month, _month_rows("2024", month, 5))
+    monkeypatch.setattr(DataFrameWriter, "parquet", parquet)
+    jobs.incremental_silver(spark, root, target, ckpt)
+    assert during and min(during) >= 24
+    assert spark.read.parquet(target).count() == 10
+
+
 def test_quality_and_window_counts_survive_restart(spark, scratch):
     root = os.path.join(scratch, "landed")
     first, late = _month_rows("2024", "01", 40, True), _month_rows("2024", "02", 10, True)
