@@ -88,6 +88,29 @@ def test_links_join_what_brute_force_joins(spark, part_rows):
     assert [found.get(p, p) for p in prints] == [prints[g] for g in expected]
 
 
+def test_components_leave_no_shuffle_files_behind(spark):
+    import os
+    import tempfile
+    import time
+    from pathlib import Path
+
+    from fareway.llm.components import connected_components
+
+    folder = Path(os.environ.get("SPARK_LOCAL_DIRS") or spark.conf.get("spark.local.dir", tempfile.gettempdir()))
+
+    def shuffles() -> set[str]:
+        return {path.name.split("_")[1] for path in folder.glob("blockmgr-*/*/shuffle_*.data")}
+
+    before = shuffles()
+    chain = spark.range(60).selectExpr("id as a", "id + 1 as b")
+    found = connected_components(chain)
+    for _ in range(20):  # files are deleted in the background
+        if len(left := shuffles() - before) > 1:
+            time.sleep(0.5)
+    assert len(left) <= 1
+    assert {(r.node, r.component) for r in found.collect()} == {(i, 0) for i in range(61)}
+
+
 def test_near_duplicates_keep_one_of_each_group(spark):
     docs = documents(spark, ODD_TEXTS)
     groups = {r.doc_id: r.component_id for r in simhash.near_duplicate_groups(docs).collect()}
