@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.session import open_folder_writers
+from fareway.session import open_folder_writers, streamed_partitions
 
 KEYS = ("file_year", "file_month")
 MAX_RECORDS_PER_FILE = 5_000_000
@@ -23,7 +23,7 @@ def write_months(df: DataFrame, target: str, months: list[tuple[str, str]] | Non
     still several tasks.
     """
     with open_folder_writers(df.sparkSession):
-        (df.hint("rebalance", *KEYS).write.mode("overwrite")
+        (df.hint("rebalance", streamed_partitions(df.sparkSession), *KEYS).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic")
          .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
          .partitionBy(*KEYS)
