@@ -2,10 +2,10 @@
 
 A plain file table supports neither in-place updates nor identity columns, so a
 run is logged as events: ``seq`` 0 starts it (status RUNNING) and each end adds
-an event with a higher ``seq``.  The current state is a fold over those events:
-one aggregation keyed by ``run_id`` whose partial step collapses repeated
-deliveries before the shuffle, so a run delivered many times costs no more than
-one delivered once.
+an event with a higher ``seq``.  The current state is a fold over those events,
+keyed by ``run_id``.  The fold sorts a task's events by run, so they are first
+dealt by run to tasks that each hold a small part of the log, and repeated
+deliveries are dropped there as they arrive.
 """
 
 from __future__ import annotations
@@ -18,22 +18,36 @@ from pyspark.sql import functions as F
 from fareway.functions.months import clean_month, clean_year, pad_one_digit
 from fareway.functions.numbering import number_rows
 from fareway.schemas import RUN_EVENT_COLUMNS, RUN_LOG_COLUMNS
+from fareway.session import streamed_partitions
 
 START_FIELDS = ["event_time", "pipeline_name", "p_year", "p_month", "p_day"]
 END_FIELDS = ["status", "files_written", "bytes_written", "event_time", "error_message"]
 
 SUCCESS, FAILED, RUNNING = "SUCCESS", "FAILED", "RUNNING"
 
+EVENTS_PER_TASK = 50_000
+
+
+def _dealt_by_run(events: DataFrame) -> DataFrame:
+    """The events with all those of a run in one task, near ``EVENTS_PER_TASK`` in each; of a table, each event once.
+
+    One part of the input, as Spark reads it, can hold millions of events: too many to sort in a task's memory.
+    """
+    most = streamed_partitions(events.sparkSession)
+    if events.isStreaming:
+        return events.repartition(most, "run_id")
+    tasks = -(-events.count() // EVENTS_PER_TASK) or 1
+    return events.repartition(min(tasks, most), "run_id").distinct()
+
 
 def fold_events(events: DataFrame) -> DataFrame:
     """One row per run_id: its start (if any) and its last end (highest seq, if any).
 
-    Equal events are copies, so taking the minimum start struct and the maximum
-    ``(seq, ...)`` end struct ignores repeats without a separate distinct step.
+    Equal events are copies: the minimum start struct and the maximum ``(seq, ...)`` end struct ignore repeats.
     """
     start = F.min(F.when(F.col("seq") == 0, F.struct(*START_FIELDS)))
     end = F.max(F.when(F.col("seq") >= 1, F.struct("seq", *END_FIELDS)))
-    return events.groupBy("run_id").agg(start.alias("start"), end.alias("end"))
+    return _dealt_by_run(events).groupBy("run_id").agg(start.alias("start"), end.alias("end"))
 
 
 def live_events(events: DataFrame) -> DataFrame:
@@ -45,12 +59,13 @@ def live_events(events: DataFrame) -> DataFrame:
     def whole(first: list[str]) -> Column:
         return F.struct("seq", *first, *[c for c in RUN_EVENT_COLUMNS[2:] if c not in first])
 
-    folded = events.groupBy(F.col("run_id").alias("__run")).agg(
+    folded = _dealt_by_run(events).groupBy(F.col("run_id").alias("__run")).agg(
         F.min(F.when(F.col("seq") == 0, whole(START_FIELDS))).alias("start"),
         F.max(F.when(F.col("seq") >= 1, whole(END_FIELDS))).alias("end"))
     kept = [F.when(F.col(e).isNotNull(), F.struct(F.col("__run").alias("run_id"), *[F.col(e)[c].alias(c) for c in RUN_EVENT_COLUMNS[1:]]))
             for e in ("start", "end")]
-    return folded.select(F.explode(F.array_compact(F.array(*kept))).alias("event")).select("event.*")
+    live = folded.select(F.explode(F.array_compact(F.array(*kept))).alias("event")).select("event.*")
+    return live.hint("rebalance", "run_id")  # few files, not one for each task
 
 
 def state_from_folded(folded: DataFrame) -> DataFrame:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from fareway.functions.numbering import number_rows
@@ -43,6 +45,18 @@ def test_fold_rules(spark):
     assert [got[k].log_id for k in ("a", "b", "d")] == [1, 2, 3]
 
 
+@pytest.mark.parametrize("fold", [runlog.fold_events, runlog.live_events])
+def test_events_are_dealt_by_run_before_they_are_sorted(spark, monkeypatch, capsys, fold):
+    monkeypatch.setattr(runlog, "EVENTS_PER_TASK", 10)
+    rows = [ev(f"r{i}", 0, T(2024, 1, 1, 6), "RUNNING", "p", "2024", "01", "01") for i in range(40)]
+    folded = fold(events_df(spark, rows + rows[:20]).coalesce(1))
+    folded.explain()
+    plan = capsys.readouterr().out
+    first_sort = plan[plan.rindex("Sort"):]  # the plan's last lines run first
+    assert re.search(r"Exchange hashpartitioning\(run_id#\d+, 6\)", first_sort)
+    assert folded.count() == 40
+
+
 def test_numbering_matches_a_sort_across_many_partitions(spark):
     rnd = random.Random(7)
     rows = [(rnd.randint(0, 50), f"r{i:05d}") for i in range(3000)]
